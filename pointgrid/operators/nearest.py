@@ -1,21 +1,23 @@
-"""Exact nearest-cell search with no distance limit, as block equi-joins.
+"""Exact nearest-neighbour search with no distance limit, as block equi-joins.
 
-Filling a terrain gap from the nearest valued cell "at any distance" has no natural join
-key. We search in rounds of growing block size B (in cells):
+Filling a terrain gap from the nearest valued cell "at any distance", or falling back to
+the nearest ground point of a tile, has no natural join key. We search in rounds of
+growing block size B (in coordinate units):
 
-1. Donors are reduced to valued cells with at least one 4-neighbour that is not valued.
-   An interior donor can never be nearest: the neighbour one step towards the target is
-   strictly closer, so this loses nothing, ties included.
-2. Targets and donors are bucketed into B x B blocks; each target meets the donors of its
+1. Targets and donors are bucketed into B x B blocks; each target meets the donors of its
    own and the eight surrounding blocks through an equi-join on the block key.
-3. A cell outside those nine blocks is more than B cells away, so the best donor found is
-   exact when its squared distance is at most B^2; those targets are settled.
-4. The rest go to the next round with B doubled. Groups with no donor at all are dropped
+2. Anything outside those nine blocks is more than B away, so the best donor found is
+   exact (ties included) when its squared distance is at most B^2; those targets settle.
+3. The rest go to the next round with B doubled. Groups with no donor at all are dropped
    before the loop, so it always ends.
 
-Every round's settled rows and remaining targets are checkpointed to the session's
+On integer grids, donors are first reduced to valued cells with at least one 4-neighbour
+that is not valued: an interior donor can never be nearest, because the neighbour one
+step towards the target is strictly closer.
+
+Each round's settled rows and remaining targets are checkpointed to the session's
 checkpoint folder, which cuts the lineage and lets a lost executor be replaced without
-recomputing earlier rounds. The pairs per target are bounded by the donors in 9 blocks.
+recomputing earlier rounds. The pairs per target are bounded by the donors of 9 blocks.
 """
 
 from __future__ import annotations
@@ -44,54 +46,81 @@ def boundary_donors(donors: DataFrame, keys=("tile_id",), x="cx", y="cy") -> Dat
     return donors.join(interior, k + [x, y], "left_anti")
 
 
-def nearest_fill(targets: DataFrame, donors: DataFrame, keys=("tile_id",), x: str = "cx", y: str = "cy",
-                 value: str = "value", start_block: int = 8, max_rounds: int = 40) -> DataFrame:
-    """For each target cell, the value of the nearest donor cell of the same group.
+def nearest_search(targets: DataFrame, donors: DataFrame, keys=("tile_id",), target_id=("cx", "cy"),
+                   target_xy=("cx", "cy"), donor_xy=("dx", "dy"), order=(), payload=("value",),
+                   start_block: float = 8.0, max_rounds: int = 60) -> DataFrame:
+    """Nearest donor of the same group for every target.
 
-    targets: keys + (x, y); donors: keys + (x, y, value). Distance is squared Euclidean in
-    cell units; ties go to the lowest y, then the lowest x of the donor. Returns one row per
-    target that has any donor in its group: keys, x, y, value, d2 (bigint).
+    targets: keys + target_id + target_xy columns; donors: keys + donor_xy + order + payload.
+    Ties on distance go to the smallest `order` tuple. Returns keys + target_id + payload +
+    d2 for every target whose group has a donor.
     """
     spark = targets.sparkSession
     ensure_checkpoint_dir(spark)
     k = list(keys)
-    cell = k + [x, y]
-    d = boundary_donors(donors.select(*cell, value), keys, x, y).checkpoint()
+    tid = list(target_id)
+    tx, ty = target_xy
+    dx, dy = donor_xy
+    tcols = list(dict.fromkeys(k + tid + [tx, ty]))
+    dcols = list(dict.fromkeys(k + [dx, dy] + list(order) + list(payload)))
+    d = donors.select(*[F.col(c).alias(f"_d_{c}") if c not in k else F.col(c) for c in dcols]).checkpoint()
+    rx, ry = f"_d_{dx}", f"_d_{dy}"
+    remaining = targets.select(*tcols)
     if k:
-        remaining = targets.select(*cell).join(d.select(*k).distinct(), k, "left_semi")
-    else:
-        remaining = targets.select(*cell) if not d.isEmpty() else targets.select(*cell).limit(0)
+        remaining = remaining.join(d.select(*k).distinct(), k, "left_semi")
+    elif d.isEmpty():
+        remaining = remaining.limit(0)
     remaining = remaining.checkpoint()
+    ordering = ["_d2"] + [f"_d_{c}" for c in order] + [f"_d_{c}" for c in payload]
     settled = []
-    b = int(start_block)
+    b = float(start_block)
     for _ in range(max_rounds):
         if remaining.isEmpty():
             break
         t9 = (remaining
-              .withColumn("_bx", F.floor(F.col(x) / b).cast("long"))
-              .withColumn("_by", F.floor(F.col(y) / b).cast("long"))
+              .withColumn("_bx", F.floor(F.col(tx) / F.lit(b)).cast("long"))
+              .withColumn("_by", F.floor(F.col(ty) / F.lit(b)).cast("long"))
               .select("*", F.inline(_offsets(BLOCKS9)))
-              .select(*cell, (F.col("_bx") + F.col("_ox")).alias("_bx"), (F.col("_by") + F.col("_oy")).alias("_by")))
-        db = d.select(*k, F.col(x).alias("_dx"), F.col(y).alias("_dy"), F.col(value).alias("_v"),
-                      F.floor(F.col(x) / b).cast("long").alias("_bx"),
-                      F.floor(F.col(y) / b).cast("long").alias("_by"))
-        ddx = F.col(x) - F.col("_dx")
-        ddy = F.col(y) - F.col("_dy")
-        pairs = t9.join(db, k + ["_bx", "_by"]).select(
-            *cell, (ddx * ddx + ddy * ddy).cast("long").alias("_d2"), "_dy", "_dx", "_v")
-        best = (pairs.groupBy(*cell).agg(F.min(F.struct("_d2", "_dy", "_dx", "_v")).alias("_b"))
+              .select(*tcols, (F.col("_bx") + F.col("_ox")).alias("_bx"),
+                      (F.col("_by") + F.col("_oy")).alias("_by")))
+        db = (d.withColumn("_bx", F.floor(F.col(rx) / F.lit(b)).cast("long"))
+              .withColumn("_by", F.floor(F.col(ry) / F.lit(b)).cast("long")))
+        ddx = F.col(tx) - F.col(rx)
+        ddy = F.col(ty) - F.col(ry)
+        pairs = t9.join(db, k + ["_bx", "_by"]).withColumn("_d2", ddx * ddx + ddy * ddy)
+        best = (pairs.groupBy(*k, *tid).agg(F.min(F.struct(*ordering)).alias("_b"))
                 .filter(F.col("_b._d2") <= F.lit(b * b))
-                .select(*cell, F.col("_b._v").alias(value), F.col("_b._d2").alias("d2"))
+                .select(*k, *tid, *[F.col(f"_b._d_{c}").alias(c) for c in payload], F.col("_b._d2").alias("d2"))
                 .checkpoint())
         settled.append(best)
-        remaining = remaining.join(best.select(*cell), cell, "left_anti").checkpoint()
+        remaining = remaining.join(best.select(*k, *tid), k + tid, "left_anti").checkpoint()
         b *= 2
     else:
-        raise RuntimeError("nearest_fill did not converge")
+        raise RuntimeError("nearest search did not converge")
     if not settled:
-        return targets.sparkSession.createDataFrame(
-            [], targets.select(*cell).schema.add(value, d.schema[value].dataType).add("d2", "long"))
+        # No target needed a search: an empty result with the output schema.
+        schema = targets.select(*k, *tid).schema
+        for c in payload:
+            schema = schema.add(c, donors.schema[c].dataType)
+        return spark.createDataFrame([], schema.add("d2", "double"))
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)
     return out
+
+
+def nearest_fill(targets: DataFrame, donors: DataFrame, keys=("tile_id",), x: str = "cx", y: str = "cy",
+                 value: str = "value", start_block: int = 8) -> DataFrame:
+    """For each target grid cell, the value of the nearest donor cell of the same group.
+
+    targets: keys + (x, y); donors: keys + (x, y, value). Distance is squared Euclidean in
+    cell units; ties go to the lowest y, then the lowest x of the donor. Returns keys, x, y,
+    value and d2 (bigint) for every target whose group has a donor.
+    """
+    k = list(keys)
+    d = boundary_donors(donors.select(*k, x, y, value), keys, x, y)
+    d = d.select(*k, F.col(x).alias("_nx"), F.col(y).alias("_ny"), value)
+    found = nearest_search(targets.select(*k, x, y), d, keys=keys, target_id=(x, y), target_xy=(x, y),
+                           donor_xy=("_nx", "_ny"), order=("_ny", "_nx"), payload=(value,),
+                           start_block=start_block)
+    return found.withColumn("d2", F.col("d2").cast("long"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Adaptive execution re-plans joins from measured sizes
 # (broadcasting only sides that are measured small), coalesces small shuffle partitions
@@ -51,3 +52,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         conf = tempfile.mkdtemp(prefix="pointgrid-checkpoint-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
+
+
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing has been written there yet."""
+    try:
+        r = spark.read.schema(schema) if schema is not None else spark.read
+        return r.parquet(path)
+    except AnalysisException:
+        return None
