@@ -64,6 +64,11 @@ LAZ_COMPRESSION = 10
 # Ground tolerance of the land-cover rule: |dsm - dtm| <= this counts as bare ground.
 GROUND_TOLERANCE = 0.5
 
+# Heights are stored at millimetre steps or coarser, so a difference within this slack of
+# the tolerance is the tolerance itself, blurred by the floating-point sums of the
+# inverse-distance mean; it counts as ground, as an exact 0.5 does.
+GROUND_TOLERANCE_SLACK = 1e-9
+
 # Canopy cover threshold in metres.
 CANOPY_COVER_HEIGHT = 2.0
 

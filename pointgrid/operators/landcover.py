@@ -41,7 +41,7 @@ def ground_split_column(tolerance: float = codes.GROUND_TOLERANCE):
     """2 where the raw terrain is within `tolerance` of the surface, else 1 where there is
     terrain or unclassified returns, else 0."""
     near = (F.col("dtm").isNotNull() & F.col("dsm").isNotNull()
-            & (F.abs(F.col("dsm") - F.col("dtm")) <= F.lit(tolerance)))
+            & (F.abs(F.col("dsm") - F.col("dtm")) <= F.lit(tolerance + codes.GROUND_TOLERANCE_SLACK)))
     return (F.when(near, F.lit(2))
             .when(F.col("dtm").isNotNull() | F.col("pnc").isNotNull(), F.lit(1))
             .otherwise(F.lit(0)).cast("short"))
