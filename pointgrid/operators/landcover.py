@@ -75,7 +75,7 @@ def land_cover(layers: DataFrame, keys=("tile_id", "cx", "cy"), tolerance: float
 
 
 def fill_nearest(layers: DataFrame, by=("tile_id",), x="cx", y="cy", only_covered: bool = False,
-                 start_block: int = 8) -> DataFrame:
+                 start_block: int = 4) -> DataFrame:
     """Every cell with its raw terrain, or the terrain of the nearest cell that has one.
 
     Returns keys, filled and d2 (0 for cells with their own terrain, null without donor).

@@ -15,9 +15,10 @@ On integer grids, donors are first reduced to valued cells with at least one 4-n
 that is not valued: an interior donor can never be nearest, because the neighbour one
 step towards the target is strictly closer.
 
-Each round's settled rows and remaining targets are checkpointed to the session's
-checkpoint folder, which cuts the lineage and lets a lost executor be replaced without
-recomputing earlier rounds. The pairs per target are bounded by the donors of 9 blocks.
+Each round writes one table (every remaining target with its best candidate and whether
+it settled) to the session's checkpoint folder. That cuts the lineage, lets a lost
+executor be replaced without recomputing earlier rounds, and gives the next round its
+targets without another join. The pairs per target are bounded by the donors of 9 blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointgrid.session import ensure_checkpoint_dir
+from pointgrid.session import materialize
 
 NEIGHBOURS4 = ((1, 0), (-1, 0), (0, 1), (0, -1))
 BLOCKS9 = tuple((i, j) for i in (-1, 0, 1) for j in (-1, 0, 1))
@@ -46,37 +47,53 @@ def boundary_donors(donors: DataFrame, keys=("tile_id",), x="cx", y="cy") -> Dat
     return donors.join(interior, k + [x, y], "left_anti")
 
 
+# Packed ordering keys stay below 2**63 while 128 * B**4 does, i.e. for blocks up to 8192.
+MAX_PACKED_BLOCK = 8192
+
+
 def nearest_search(targets: DataFrame, donors: DataFrame, keys=("tile_id",), target_id=("cx", "cy"),
                    target_xy=("cx", "cy"), donor_xy=("dx", "dy"), order=(), payload=("value",),
-                   start_block: float = 8.0, max_rounds: int = 60) -> DataFrame:
+                   start_block: float = 8.0, max_rounds: int = 60, integer_grid: bool = False) -> DataFrame:
     """Nearest donor of the same group for every target.
 
     targets: keys + target_id + target_xy columns; donors: keys + donor_xy + order + payload.
     Ties on distance go to the smallest `order` tuple. Returns keys + target_id + payload +
     d2 for every target whose group has a donor.
+
+    With integer_grid (integer coordinates, ties broken by the lowest donor y, then x),
+    the ordering (d2, dy, dx) relative to the target is packed into one bounded long so
+    the best candidate is a plain hash-aggregated min_by rather than a sort-based
+    minimum over structs.
     """
     spark = targets.sparkSession
-    ensure_checkpoint_dir(spark)
     k = list(keys)
     tid = list(target_id)
     tx, ty = target_xy
     dx, dy = donor_xy
     tcols = list(dict.fromkeys(k + tid + [tx, ty]))
     dcols = list(dict.fromkeys(k + [dx, dy] + list(order) + list(payload)))
-    d = donors.select(*[F.col(c).alias(f"_d_{c}") if c not in k else F.col(c) for c in dcols]).checkpoint()
-    rx, ry = f"_d_{dx}", f"_d_{dy}"
-    remaining = targets.select(*tcols)
+    out_schema = targets.select(*k, *tid).schema
+    for c in payload:
+        out_schema = out_schema.add(c, donors.schema[c].dataType)
+    empty = spark.createDataFrame([], out_schema.add("d2", "double"))
+
+    remaining = materialize(targets.select(*tcols), "nearest-targets")
+    if remaining.isEmpty():
+        return empty
+    d = donors.select(*[F.col(c).alias(f"_d_{c}") if c not in k else F.col(c) for c in dcols])
+    if k:
+        # Only donors of groups that have targets take part.
+        d = d.join(remaining.select(*k).distinct(), k, "left_semi")
+    d = materialize(d, "nearest-donors")
     if k:
         remaining = remaining.join(d.select(*k).distinct(), k, "left_semi")
     elif d.isEmpty():
-        remaining = remaining.limit(0)
-    remaining = remaining.checkpoint()
+        return empty
+    rx, ry = f"_d_{dx}", f"_d_{dy}"
     ordering = ["_d2"] + [f"_d_{c}" for c in order] + [f"_d_{c}" for c in payload]
     settled = []
     b = float(start_block)
     for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
         t9 = (remaining
               .withColumn("_bx", F.floor(F.col(tx) / F.lit(b)).cast("long"))
               .withColumn("_by", F.floor(F.col(ty) / F.lit(b)).cast("long"))
@@ -87,22 +104,32 @@ def nearest_search(targets: DataFrame, donors: DataFrame, keys=("tile_id",), tar
               .withColumn("_by", F.floor(F.col(ry) / F.lit(b)).cast("long")))
         ddx = F.col(tx) - F.col(rx)
         ddy = F.col(ty) - F.col(ry)
-        pairs = t9.join(db, k + ["_bx", "_by"]).withColumn("_d2", ddx * ddx + ddy * ddy)
-        best = (pairs.groupBy(*k, *tid).agg(F.min(F.struct(*ordering)).alias("_b"))
-                .filter(F.col("_b._d2") <= F.lit(b * b))
-                .select(*k, *tid, *[F.col(f"_b._d_{c}").alias(c) for c in payload], F.col("_b._d2").alias("d2"))
-                .checkpoint())
-        settled.append(best)
-        remaining = remaining.join(best.select(*k, *tid), k + tid, "left_anti").checkpoint()
+        pairs = t9.join(db, k + ["_bx", "_by"], "left").withColumn("_d2", ddx * ddx + ddy * ddy)
+        if integer_grid and b <= MAX_PACKED_BLOCK:
+            span = int(4 * b + 1)
+            off = int(2 * b)
+            key = ((F.col("_d2") * F.lit(span) + (F.col(ry) - F.col(ty) + F.lit(off))) * F.lit(span)
+                   + (F.col(rx) - F.col(tx) + F.lit(off)))
+            best = (pairs.withColumn("_key", key)
+                    .groupBy(*tcols)
+                    .agg(F.min("_key").alias("_key"),
+                         *[F.min_by(F.col(f"_d_{c}"), F.col("_key")).alias(f"_d_{c}") for c in payload])
+                    .withColumn("_d2", F.floor(F.col("_key") / F.lit(span * span)).cast("long"))
+                    .withColumn("_b", F.struct("_d2", *[f"_d_{c}" for c in payload]))
+                    .drop("_key", "_d2", *[f"_d_{c}" for c in payload]))
+        else:
+            pairs = pairs.withColumn("_cand", F.when(F.col("_d2").isNotNull(), F.struct(*ordering)))
+            best = pairs.groupBy(*tcols).agg(F.min("_cand").alias("_b"))
+        best = best.withColumn("_ok", F.coalesce(F.col("_b._d2") <= F.lit(b * b), F.lit(False)))
+        rnd = materialize(best, "nearest-round")
+        settled.append(rnd.filter("_ok").select(
+            *k, *tid, *[F.col(f"_b._d_{c}").alias(c) for c in payload], F.col("_b._d2").alias("d2")))
+        remaining = rnd.filter(~F.col("_ok")).select(*tcols)
+        if remaining.isEmpty():
+            break
         b *= 2
     else:
         raise RuntimeError("nearest search did not converge")
-    if not settled:
-        # No target needed a search: an empty result with the output schema.
-        schema = targets.select(*k, *tid).schema
-        for c in payload:
-            schema = schema.add(c, donors.schema[c].dataType)
-        return spark.createDataFrame([], schema.add("d2", "double"))
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)
@@ -110,7 +137,7 @@ def nearest_search(targets: DataFrame, donors: DataFrame, keys=("tile_id",), tar
 
 
 def nearest_fill(targets: DataFrame, donors: DataFrame, keys=("tile_id",), x: str = "cx", y: str = "cy",
-                 value: str = "value", start_block: int = 8) -> DataFrame:
+                 value: str = "value", start_block: int = 4) -> DataFrame:
     """For each target grid cell, the value of the nearest donor cell of the same group.
 
     targets: keys + (x, y); donors: keys + (x, y, value). Distance is squared Euclidean in
@@ -122,5 +149,5 @@ def nearest_fill(targets: DataFrame, donors: DataFrame, keys=("tile_id",), x: st
     d = d.select(*k, F.col(x).alias("_nx"), F.col(y).alias("_ny"), value)
     found = nearest_search(targets.select(*k, x, y), d, keys=keys, target_id=(x, y), target_xy=(x, y),
                            donor_xy=("_nx", "_ny"), order=("_ny", "_nx"), payload=(value,),
-                           start_block=start_block)
+                           start_block=start_block, integer_grid=True)
     return found.withColumn("d2", F.col("d2").cast("long"))

@@ -51,7 +51,8 @@ def _is_ground(ground_classes):
 
 
 def layer_aggregates(reached: DataFrame, by=("tile_id",), layers=codes.ALL_LAYERS,
-                     ground_classes=codes.PRODUCT_GROUND_CLASSES, counts: bool = False) -> DataFrame:
+                     ground_classes=codes.PRODUCT_GROUND_CLASSES, counts: bool = False,
+                     extra=()) -> DataFrame:
     """Aggregate reach rows into per-cell layers in a single hash aggregation.
 
     dsm is the highest z, each class layer the highest z of its class, and dtm the
@@ -79,6 +80,7 @@ def layer_aggregates(reached: DataFrame, by=("tile_id",), layers=codes.ALL_LAYER
         aggs.append(F.count(F.when(g, 1)).alias("n_ground"))
     if counts:
         aggs.append(F.count("*").alias("n_points"))
+    aggs += list(extra)
     out = reached.groupBy(*keys).agg(*aggs)
     if "dtm" in layers:
         if "tile_id" not in by:

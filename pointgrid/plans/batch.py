@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pointgrid.operators import landcover as lc
 from pointgrid.operators import runlog
 from pointgrid.plans import products as PR
-from pointgrid.session import ensure_checkpoint_dir, read_if_exists
+from pointgrid.session import ensure_checkpoint_dir, materialize, read_if_exists
 from pointgrid.sinks import exports
 from pointgrid.sources import catalog as cat
 
@@ -86,12 +86,13 @@ def run_batch_products(spark: SparkSession, tile_files: DataFrame, point_records
     prior = read_if_exists(spark, status_path)
     if prior is not None:
         done = prior.filter(F.col("ok") & (F.col("params_hash") == params)).select("tile_id")
-    tiles = selected_tiles(spark, tile_files, product_runs, params, start, end, done).checkpoint()
-    checks = (cat.tile_checks(tile_files, point_records, required_epsg=GRIDDING_EPSG)
-              .join(tiles, "tile_id", "left_semi").checkpoint())
+    tiles = materialize(selected_tiles(spark, tile_files, product_runs, params, start, end, done), "batch-tiles")
+    checks = materialize(cat.tile_checks(tile_files, point_records, required_epsg=GRIDDING_EPSG)
+                         .join(tiles, "tile_id", "left_semi"), "batch-checks")
     good = checks.filter("ok").select("tile_id")
     p = PR.gridding_points(tile_files, point_records, unit=unit, epsg=GRIDDING_EPSG)
-    cells = PR.product_cells(PR.elevation_layers(p.join(good, "tile_id", "left_semi"), res)).checkpoint()
+    cells = materialize(PR.product_cells(PR.elevation_layers(p.join(good, "tile_id", "left_semi"), res)),
+                        "batch-cells")
     catalog = cat.catalog_files(tile_files)
     crs = cat.tile_crs(tile_files)
     exports.write_rasters(cells, catalog, crs, out_root, res).count()

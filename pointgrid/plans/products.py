@@ -23,7 +23,7 @@ from pointgrid.functions import codes, crs
 from pointgrid.operators import landcover as lc
 from pointgrid.operators.surfaces import (DEFAULT_RADIUS_FACTOR, cell_ranges, dense_grid,
                                           layer_aggregates, reach)
-from pointgrid.session import ensure_checkpoint_dir
+from pointgrid.session import ensure_checkpoint_dir, materialize
 from pointgrid.sources import catalog as cat
 from pointgrid.sources import points as pts
 
@@ -57,28 +57,22 @@ def elevation_layers(points: DataFrame, res: float = 1.0, radius_factor: float =
     """All twelve layers on each group's grid, cropped to the extent of its ground points.
 
     The grid is every cell between the cells of the minimum and maximum ground x and y,
-    including cells no point reaches; groups without ground give no rows. The dense grid
-    rows are unioned into the same aggregation as the point expansion, so filling in empty
-    cells costs no join.
+    including cells no point reaches; groups without ground give no rows. The grid rows
+    carry an in-grid marker and are unioned into the same aggregation as the point
+    expansion: a cell is kept when a grid row reached its group. So neither filling in
+    empty cells nor cropping needs a join, and the points keep the spatial partitioning
+    they got from de-duplication all the way into the aggregation.
     """
     k = list(by)
     ground = points.filter(F.col("classification").isin(*codes.PRODUCT_GROUND_CLASSES))
-    ranges = cell_ranges(ground, res, by)
-    if k:
-        ranged = points.join(ranges, k)
-    else:
-        # One group, one range row: a proven size bound for a broadcast.
-        ranged = points.withColumn("_k", F.lit(1)).join(F.broadcast(ranges.withColumn("_k", F.lit(1))), "_k")
-    r = reach(ranged, res, radius_factor, keep=tuple(k) + ("point_id", "z", "classification",
-                                                            "cx0", "cx1", "cy0", "cy1"))
-    r = (r.filter(F.col("cx").between(F.col("cx0"), F.col("cx1")) & F.col("cy").between(F.col("cy0"), F.col("cy1")))
-         .select(*k, "cx", "cy", "point_id", "z", "classification", "d2"))
-    rows = r.unionByName(dense_grid(ranges, by), allowMissingColumns=True)
-    agg = layer_aggregates(rows, by, layers=codes.ALL_LAYERS)
-    return agg.select(*k, "cx", "cy", *LAYER_TABLE_COLUMNS)
-
-
-def product_cells(layers: DataFrame, by=("tile_id",), start_block: int = 8) -> DataFrame:
+    grid = dense_grid(cell_ranges(ground, res, by), by).withColumn("_in", F.lit(1))
+    r = reach(points, res, radius_factor, keep=tuple(k) + ("point_id", "z", "classification"))
+    rows = r.unionByName(grid, allowMissingColumns=True)
+    agg = layer_aggregates(rows, by, layers=codes.ALL_LAYERS, extra=[F.max("_in").alias("_in")])
+    return agg.filter(F.col("_in") == 1).select(*k, "cx", "cy", *LAYER_TABLE_COLUMNS)
+
+
+def product_cells(layers: DataFrame, by=("tile_id",), start_block: int = 4) -> DataFrame:
     """Layers plus masks, coverage, filled and masked terrain, canopy height and land cover.
 
     The layer table is checkpointed first: the gap fill reads it several times across its
@@ -86,7 +80,7 @@ def product_cells(layers: DataFrame, by=("tile_id",), start_block: int = 8) -> D
     """
     ensure_checkpoint_dir(layers.sparkSession)
     keys = list(by) + ["cx", "cy"]
-    cov = lc.with_coverage(layers).checkpoint()
+    cov = materialize(lc.with_coverage(layers), "layers")
     filled = lc.fill_nearest(cov, by=by, only_covered=True, start_block=start_block)
     out = (cov.join(filled.select(*keys, "filled"), keys, "left")
            .withColumn("dtm_filled", F.when(F.col("coverage") != 0, F.col("filled")))
@@ -138,7 +132,7 @@ def survey_surface_model(points: DataFrame, res: float = 1.0,
 
 
 def survey_terrain_cells(points: DataFrame, res: float = 1.0, radius_factor: float = DEFAULT_RADIUS_FACTOR,
-                         start_block: int = 8) -> DataFrame:
+                         start_block: int = 4) -> DataFrame:
     """Survey grid of cells with a surface: layers, coverage and gap-filled masked terrain.
 
     Gaps are filled from the nearest survey cell with raw terrain, whichever tile gave it.
@@ -146,7 +140,7 @@ def survey_terrain_cells(points: DataFrame, res: float = 1.0, radius_factor: flo
     ensure_checkpoint_dir(points.sparkSession)
     r = reach(points, res, radius_factor, keep=("tile_id", "point_id", "z", "classification"))
     layers = layer_aggregates(r, by=(), layers=codes.ALL_LAYERS).filter(F.col("dsm").isNotNull())
-    cov = lc.with_coverage(layers).checkpoint()
+    cov = materialize(lc.with_coverage(layers), "layers")
     filled = lc.fill_nearest(cov, by=(), only_covered=True, start_block=start_block)
     return (cov.join(filled.select("cx", "cy", "filled"), ["cx", "cy"], "left")
             .withColumn("dtm_filled", F.when(F.col("coverage") != 0, F.col("filled"))))

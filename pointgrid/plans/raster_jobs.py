@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointgrid.operators import landcover as lc
-from pointgrid.session import ensure_checkpoint_dir
+from pointgrid.session import ensure_checkpoint_dir, materialize
 from pointgrid.sources import rasters as R
 
 
-def fill_and_classify_cells(layer_rasters: DataFrame, raster_pixels: DataFrame, start_block: int = 8) -> DataFrame:
+def fill_and_classify_cells(layer_rasters: DataFrame, raster_pixels: DataFrame, start_block: int = 4) -> DataFrame:
     """Per terrain pixel: aligned layers, coverage, filled masked terrain and land cover."""
     ensure_checkpoint_dir(layer_rasters.sparkSession)
     layers = R.aligned_layers(R.align_grid(layer_rasters, raster_pixels))
-    cov = lc.with_coverage(layers).checkpoint()
+    cov = materialize(lc.with_coverage(layers), "layers")
     filled = lc.fill_nearest(cov, by=("tile_id",), x="col", y="row", only_covered=True, start_block=start_block)
     keys = ["tile_id", "row", "col"]
     return (cov.join(filled.select(*keys, "filled"), keys, "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,3 +62,17 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return r.parquet(path)
     except AnalysisException:
         return None
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the frame in a single
+    job (an eager checkpoint computes it once to count and again to save). The folder is
+    shared storage on a cluster, so a lost executor does not lose the table.
+    """
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

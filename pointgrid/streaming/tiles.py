@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointgrid.plans import products as PR
-from pointgrid.session import ensure_checkpoint_dir, read_if_exists
+from pointgrid.session import ensure_checkpoint_dir, materialize, read_if_exists
 from pointgrid.sources import catalog as cat
 from pointgrid.sources.tables import TILE_FILES
 
@@ -74,10 +74,10 @@ def products_batch_writer(point_records: DataFrame, status_path: str, products_p
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = _new_listing_rows(spark, batch, status_path)
-        checks = cat.tile_checks(rows, point_records, required_epsg=GRIDDING_EPSG).checkpoint()
+        checks = materialize(cat.tile_checks(rows, point_records, required_epsg=GRIDDING_EPSG), "stream-checks")
         good = checks.filter("ok").select("tile_id")
         p = PR.gridding_points(rows, point_records, unit=unit, epsg=GRIDDING_EPSG)
-        cells = PR.elevation_products(p.join(good, "tile_id", "left_semi"), res).checkpoint()
+        cells = materialize(PR.elevation_products(p.join(good, "tile_id", "left_semi"), res), "stream-cells")
         (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("tile_id").parquet(products_path))
         n = cells.groupBy("tile_id").agg(F.count("*").alias("n_cells"))
