@@ -83,16 +83,31 @@ def fill_nearest(layers: DataFrame, by=("tile_id",), x="cx", y="cy", only_covere
     masking would blank them anyway.
     """
     cell = list(by) + [x, y]
+    found = gap_values(layers, by, x, y, only_covered, start_block)
+    return (layers.select(*cell, "dtm")
+            .join(found, cell, "left")
+            .select(*cell, *filled_columns()))
+
+
+def gap_values(layers: DataFrame, by=("tile_id",), x="cx", y="cy", only_covered: bool = False,
+               start_block: int = 4) -> DataFrame:
+    """For the gap cells only (no raw terrain): keys, x, y, the nearest donor's value and d2.
+
+    Gaps of groups without any donor give no row. Joining this to the layer table once,
+    with `filled_columns`, gives the filled terrain.
+    """
+    cell = list(by) + [x, y]
     donors = layers.filter(F.col("dtm").isNotNull()).select(*cell, F.col("dtm").alias("value"))
     gaps = layers.filter(F.col("dtm").isNull())
     if only_covered:
         gaps = gaps.filter(F.col("coverage") != 0)
-    found = nearest_fill(gaps.select(*cell), donors, keys=by, x=x, y=y, start_block=start_block)
-    return (layers.select(*cell, "dtm")
-            .join(found, cell, "left")
-            .select(*cell,
-                    F.coalesce(F.col("dtm"), F.col("value")).alias("filled"),
-                    F.when(F.col("dtm").isNotNull(), F.lit(0).cast("long")).otherwise(F.col("d2")).alias("d2")))
+    return nearest_fill(gaps.select(*cell), donors, keys=by, x=x, y=y, start_block=start_block)
+
+
+def filled_columns():
+    """filled and d2 of a layer row left-joined to its `gap_values` row."""
+    return [F.coalesce(F.col("dtm"), F.col("value")).alias("filled"),
+            F.when(F.col("dtm").isNotNull(), F.lit(0).cast("long")).otherwise(F.col("d2")).alias("d2")]
 
 
 def mask_uncovered(filled: DataFrame, coverage: DataFrame, keys=("tile_id", "cx", "cy")) -> DataFrame:

@@ -5,7 +5,7 @@ The log has one row per output file or failed run, out of order, with repeated r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointgrid.sources import catalog as cat
@@ -81,14 +81,67 @@ def run_errors_summary(product_runs: DataFrame) -> DataFrame:
                  F.max("started_at").alias("last_seen")))
 
 
-def run_durations(product_runs: DataFrame) -> DataFrame:
-    """Seconds per successful output, summarised per product (exact median)."""
+def run_durations(product_runs: DataFrame, sketch_accuracy: int = 10000) -> DataFrame:
+    """Seconds per successful output, summarised per product with the exact median.
+
+    See `exact_median` for how the median avoids gathering a product's rows in one task.
+    """
     secs = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)
-    return (product_runs.filter(F.col("ok") & F.col("finished_at").isNotNull())
-            .withColumn("seconds", secs)
-            .groupBy("product")
-            .agg(F.count("*").alias("n"), F.avg("seconds").alias("mean_s"), F.max("seconds").alias("max_s"),
-                 F.percentile("seconds", F.lit(0.5)).alias("median_s")))
+    runs = (product_runs.filter(F.col("ok") & F.col("finished_at").isNotNull())
+            .select("product", secs.alias("seconds")))
+    stats = runs.groupBy("product").agg(F.count("*").alias("n"), F.avg("seconds").alias("mean_s"),
+                                        F.max("seconds").alias("max_s"))
+    med = exact_median(runs, "product", "seconds", sketch_accuracy)
+    return stats.join(med, "product").select("product", "n", "mean_s", "max_s", F.col("median").alias("median_s"))
+
+
+def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
+    """Exact median per `key` (linear interpolation at rank (n - 1) / 2), without sorting
+    or holding a whole group in one task.
+
+    1. A mergeable quantile sketch gives, per key, values `lo` and `hi` whose ranks lie a
+       few sketch errors (n / accuracy) below and above the middle.
+    2. Rows below `lo` are only counted; rows in [lo, hi] (about 6 n / accuracy of them)
+       are counted per distinct value and ranked with a running sum.
+    3. The two middle ranks are read from that running sum.
+
+    When a bracket does not hold both middle ranks (the sketch bound makes this not
+    happen, but the result must stay exact), that key falls back to the exact percentile
+    aggregate.
+    """
+    eps = 3.0 / accuracy
+    v = F.col(value)
+    sketch = df.groupBy(key).agg(
+        F.count("*").alias("_n"),
+        F.percentile_approx(v, F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), accuracy)
+        .alias("_br"))
+    bounds = sketch.select(key, "_n", F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
+    # One row per key: small, and joined by adaptive execution as measured.
+    j = df.select(key, value).join(bounds, key)
+    below = j.filter(v < F.col("_lo")).groupBy(key).agg(F.count("*").alias("_below"))
+    inside = (j.filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
+              .groupBy(key, value).agg(F.count("*").alias("_c")))
+    # Each key's window holds only its bracket values.
+    upto = F.sum("_c").over(Window.partitionBy(key).orderBy(value)
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (inside.join(bounds.select(key, "_n"), key)
+              .join(below, key, "left")
+              .withColumn("_cum", F.coalesce(F.col("_below"), F.lit(0)) + upto))
+    k0 = F.floor((F.col("_n") - 1) / F.lit(2))
+    k1 = F.ceil((F.col("_n") - 1) / F.lit(2))
+    mid = ranked.groupBy(key).agg(
+        F.first("_n").alias("_n"),
+        F.min(F.coalesce(F.col("_below"), F.lit(0))).alias("_below"),
+        F.max("_cum").alias("_top"),
+        F.min(F.when(F.col("_cum") > k0, v)).alias("_v0"),
+        F.min(F.when(F.col("_cum") > k1, v)).alias("_v1"))
+    frac = (F.col("_n") - 1) / F.lit(2.0) - F.floor((F.col("_n") - 1) / F.lit(2))
+    ok = (F.col("_below") <= F.floor((F.col("_n") - 1) / F.lit(2))) & (F.col("_top") > F.ceil((F.col("_n") - 1) / F.lit(2)))
+    exact = mid.filter(ok).select(key, (F.col("_v0") + frac * (F.col("_v1") - F.col("_v0"))).alias("median"))
+    rest = bounds.join(exact.select(key), key, "left_anti").select(key)
+    fallback = (df.join(rest, key, "left_semi").groupBy(key)
+                .agg(F.percentile(v, F.lit(0.5)).alias("median")))
+    return exact.unionByName(fallback)
 
 
 def stale_outputs(product_runs: DataFrame, params_hash: str) -> DataFrame:

@@ -81,13 +81,13 @@ def product_cells(layers: DataFrame, by=("tile_id",), start_block: int = 4) -> D
     ensure_checkpoint_dir(layers.sparkSession)
     keys = list(by) + ["cx", "cy"]
     cov = materialize(lc.with_coverage(layers), "layers")
-    filled = lc.fill_nearest(cov, by=by, only_covered=True, start_block=start_block)
-    out = (cov.join(filled.select(*keys, "filled"), keys, "left")
-           .withColumn("dtm_filled", F.when(F.col("coverage") != 0, F.col("filled")))
-           .withColumn("chm", F.col("dsm") - F.col("dtm_filled"))
-           .withColumn("land_cover", lc.land_cover_column())
-           .drop("filled"))
-    return out
+    found = lc.gap_values(cov, by=by, only_covered=True, start_block=start_block)
+    filled = F.coalesce(F.col("dtm"), F.col("value"))
+    return (cov.join(found.select(*keys, "value"), keys, "left")
+            .withColumn("dtm_filled", F.when(F.col("coverage") != 0, filled))
+            .withColumn("chm", F.col("dsm") - F.col("dtm_filled"))
+            .withColumn("land_cover", lc.land_cover_column())
+            .drop("value"))
 
 
 def elevation_products(points: DataFrame, res: float = 1.0, radius_factor: float = DEFAULT_RADIUS_FACTOR,
@@ -141,9 +141,10 @@ def survey_terrain_cells(points: DataFrame, res: float = 1.0, radius_factor: flo
     r = reach(points, res, radius_factor, keep=("tile_id", "point_id", "z", "classification"))
     layers = layer_aggregates(r, by=(), layers=codes.ALL_LAYERS).filter(F.col("dsm").isNotNull())
     cov = materialize(lc.with_coverage(layers), "layers")
-    filled = lc.fill_nearest(cov, by=(), only_covered=True, start_block=start_block)
-    return (cov.join(filled.select("cx", "cy", "filled"), ["cx", "cy"], "left")
-            .withColumn("dtm_filled", F.when(F.col("coverage") != 0, F.col("filled"))))
+    found = lc.gap_values(cov, by=(), only_covered=True, start_block=start_block)
+    return (cov.join(found.select("cx", "cy", "value"), ["cx", "cy"], "left")
+            .withColumn("dtm_filled", F.when(F.col("coverage") != 0, F.coalesce(F.col("dtm"), F.col("value"))))
+            .drop("value"))
 
 
 def survey_terrain(points: DataFrame, res: float = 1.0, radius_factor: float = DEFAULT_RADIUS_FACTOR) -> DataFrame:

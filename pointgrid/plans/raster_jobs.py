@@ -19,12 +19,12 @@ def fill_and_classify_cells(layer_rasters: DataFrame, raster_pixels: DataFrame,
     ensure_checkpoint_dir(layer_rasters.sparkSession)
     layers = R.aligned_layers(R.align_grid(layer_rasters, raster_pixels))
     cov = materialize(lc.with_coverage(layers), "layers")
-    filled = lc.fill_nearest(cov, by=("tile_id",), x="col", y="row", only_covered=True, start_block=start_block)
+    found = lc.gap_values(cov, by=("tile_id",), x="col", y="row", only_covered=True, start_block=start_block)
     keys = ["tile_id", "row", "col"]
-    return (cov.join(filled.select(*keys, "filled"), keys, "left")
-            .withColumn("dtm_filled", F.when(F.col("coverage") != 0, F.col("filled")))
+    return (cov.join(found.select(*keys, "value"), keys, "left")
+            .withColumn("dtm_filled", F.when(F.col("coverage") != 0, F.coalesce(F.col("dtm"), F.col("value"))))
             .withColumn("land_cover", lc.land_cover_column())
-            .drop("filled"))
+            .drop("value"))
 
 
 def fill_and_classify(layer_rasters: DataFrame, raster_pixels: DataFrame) -> DataFrame:

@@ -326,3 +326,23 @@ def test_tile_slice_orders_by_path_components(spark):
     got = [r.tile_id for r in cat.tile_slice(spark, tf, 0, None).orderBy("pos").collect()]
     assert got == ["a/z.laz", "a-b/y.laz", "a.laz", "b/x.laz"]
     assert [r.tile_id for r in cat.tile_slice(spark, tf, 1, 3).orderBy("pos").collect()] == got[1:3]
+
+
+# Run log --------------------------------------------------------------------------------------
+
+@pytest.mark.parametrize("accuracy", [10, 100, 10000])
+def test_exact_median_matches_numpy(spark, accuracy):
+    from pointgrid.operators.runlog import exact_median
+
+    rng = np.random.default_rng(8)
+    rows = [("hot", float(v)) for v in np.round(rng.exponential(30, 20000), 1)]  # a third-of-all-rows key
+    rows += [("ties", 5.0)] * 7 + [("ties", 6.0)] * 3
+    rows += [("one", 42.0), ("two", 1.0), ("two", 4.0)]
+    rows += [("spread", float(v)) for v in rng.normal(0, 1e6, 999)]
+    df = spark.createDataFrame(rows, "product string, seconds double")
+    got = dict(exact_median(df, "product", "seconds", accuracy).collect())
+    pdf = pd.DataFrame(rows, columns=["product", "seconds"])
+    want = pdf.groupby("product").seconds.median().to_dict()  # linear at rank (n - 1) / 2
+    assert got.keys() == want.keys()
+    for k in want:
+        assert math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-12), (k, got[k], want[k])
