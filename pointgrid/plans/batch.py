@@ -65,7 +65,7 @@ def batch_products(spark: SparkSession, tile_files: DataFrame, point_records: Da
     tiles = selected_tiles(spark, tile_files, product_runs, params, start, end)
     good = (cat.tile_checks(tile_files, point_records, required_epsg=GRIDDING_EPSG)
             .filter("ok").join(tiles, "tile_id", "left_semi").select("tile_id"))
-    p = PR.gridding_points(tile_files, point_records, unit=unit, epsg=GRIDDING_EPSG)
+    p = PR.gridding_points(tile_files, point_records, unit=unit, epsg=GRIDDING_EPSG, unique=False)
     cells = PR.elevation_products(p.join(good, "tile_id", "left_semi"), res)
     return product_status(tile_files, point_records, tiles, cells)
 
@@ -90,7 +90,7 @@ def run_batch_products(spark: SparkSession, tile_files: DataFrame, point_records
     checks = materialize(cat.tile_checks(tile_files, point_records, required_epsg=GRIDDING_EPSG)
                          .join(tiles, "tile_id", "left_semi"), "batch-checks")
     good = checks.filter("ok").select("tile_id")
-    p = PR.gridding_points(tile_files, point_records, unit=unit, epsg=GRIDDING_EPSG)
+    p = PR.gridding_points(tile_files, point_records, unit=unit, epsg=GRIDDING_EPSG, unique=False)
     cells = materialize(PR.product_cells(PR.elevation_layers(p.join(good, "tile_id", "left_semi"), res)),
                         "batch-cells")
     catalog = cat.catalog_files(tile_files)

@@ -53,7 +53,7 @@ def gridding_points(tile_files: DataFrame, point_records: DataFrame, unit: str =
 
 
 def elevation_layers(points: DataFrame, res: float = 1.0, radius_factor: float = DEFAULT_RADIUS_FACTOR,
-                     by=("tile_id",)) -> DataFrame:
+                     by=("tile_id",), repeats: bool = True) -> DataFrame:
     """All twelve layers on each group's grid, cropped to the extent of its ground points.
 
     The grid is every cell between the cells of the minimum and maximum ground x and y,
@@ -62,11 +62,17 @@ def elevation_layers(points: DataFrame, res: float = 1.0, radius_factor: float =
     expansion: a cell is kept when a grid row reached its group. So neither filling in
     empty cells nor cropping needs a join, and the points keep the spatial partitioning
     they got from de-duplication all the way into the aggregation.
+
+    With `repeats`, `points` may still hold repeated records: they are removed here for
+    the gridding, while the extent is taken from the points as given, since a repeat
+    cannot move a minimum or maximum. The extent then needs no second de-duplication
+    shuffle (the two branches prune different columns, so Spark could not reuse one).
     """
     k = list(by)
     ground = points.filter(F.col("classification").isin(*codes.PRODUCT_GROUND_CLASSES))
     grid = dense_grid(cell_ranges(ground, res, by), by).withColumn("_in", F.lit(1))
-    r = reach(points, res, radius_factor, keep=tuple(k) + ("point_id", "z", "classification"))
+    gridded = pts.unique_points(points) if repeats else points
+    r = reach(gridded, res, radius_factor, keep=tuple(k) + ("point_id", "z", "classification"))
     rows = r.unionByName(grid, allowMissingColumns=True)
     agg = layer_aggregates(rows, by, layers=codes.ALL_LAYERS, extra=[F.max("_in").alias("_in")])
     return agg.filter(F.col("_in") == 1).select(*k, "cx", "cy", *LAYER_TABLE_COLUMNS)
@@ -191,6 +197,6 @@ def reflight_change(tile_files: DataFrame, point_records: DataFrame, res: float
 def web_mercator_products(tile_files: DataFrame, point_records: DataFrame, res: float = 1.0,
                           unit: str = "m") -> DataFrame:
     """Elevation products after reprojecting every supported tile to Web Mercator first."""
-    p = gridding_points(tile_files, point_records, unit=unit, epsg=None, target=crs.WEB_MERCATOR)
+    p = gridding_points(tile_files, point_records, unit=unit, epsg=None, target=crs.WEB_MERCATOR, unique=False)
     ok = product_tiles(tile_files, point_records, epsg=None)
     return elevation_products(p.join(ok, "tile_id", "left_semi"), res)

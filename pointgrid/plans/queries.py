@@ -193,7 +193,7 @@ def rasterize_surface(spark, root):
 
 def elevation_layers(spark, root):
     """All twelve layers per tile on the ground-extent grid at 1 m."""
-    return PR.elevation_layers(_grid_points(_survey(spark, root)), PRODUCT_RES)
+    return PR.elevation_layers(_grid_points(_survey(spark, root), unique=False), PRODUCT_RES)
 
 
 def _layer_cells(spark, root) -> DataFrame:
@@ -242,7 +242,7 @@ def canopy_height(spark, root):
 
 def _product_points(s: Survey) -> DataFrame:
     good = PR.product_tiles(s.tile_files, s.point_records, epsg=(GRID_EPSG,))
-    return _grid_points(s).join(good, "tile_id", "left_semi")
+    return _grid_points(s, unique=False).join(good, "tile_id", "left_semi")
 
 
 def elevation_products(spark, root):

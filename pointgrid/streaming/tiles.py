@@ -76,7 +76,7 @@ def products_batch_writer(point_records: DataFrame, status_path: str, products_p
         rows = _new_listing_rows(spark, batch, status_path)
         checks = materialize(cat.tile_checks(rows, point_records, required_epsg=GRIDDING_EPSG), "stream-checks")
         good = checks.filter("ok").select("tile_id")
-        p = PR.gridding_points(rows, point_records, unit=unit, epsg=GRIDDING_EPSG)
+        p = PR.gridding_points(rows, point_records, unit=unit, epsg=GRIDDING_EPSG, unique=False)
         cells = materialize(PR.elevation_products(p.join(good, "tile_id", "left_semi"), res), "stream-cells")
         (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("tile_id").parquet(products_path))
