@@ -63,7 +63,7 @@ def batch_products(spark: SparkSession, tile_files: DataFrame, point_records: Da
                    start: int | None = None, end: int | None = None) -> DataFrame:
     """Status of a batch run computed without writing: one row per selected tile."""
     tiles = selected_tiles(spark, tile_files, product_runs, params, start, end)
-    good = (cat.tile_checks(tile_files, point_records, required_epsg=GRIDDING_EPSG)
+    good = (cat.tile_checks(tile_files, point_records, required_epsg=GRIDDING_EPSG, distinct=False)
             .filter("ok").join(tiles, "tile_id", "left_semi").select("tile_id"))
     p = PR.gridding_points(tile_files, point_records, unit=unit, epsg=GRIDDING_EPSG, unique=False)
     cells = PR.elevation_products(p.join(good, "tile_id", "left_semi"), res)

@@ -105,7 +105,7 @@ def elevation_products(points: DataFrame, res: float = 1.0, radius_factor: float
 
 def product_tiles(tile_files: DataFrame, point_records: DataFrame, epsg=(32610,)) -> DataFrame:
     """Tiles fit for elevation products: they pass every check and are in a gridding CRS."""
-    return (cat.tile_checks(tile_files, point_records, required_epsg=epsg)
+    return (cat.tile_checks(tile_files, point_records, required_epsg=epsg, distinct=False)
             .filter("ok").select("tile_id"))
 
 

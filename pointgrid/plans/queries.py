@@ -337,12 +337,11 @@ def knn_ground(spark, root):
 
 def terrain_knn_idw(spark, root):
     """Terrain of every occupied 10 m cell from its nearest ground points."""
-    return M.terrain_knn_idw(_metric_points(_survey(spark, root)), METRIC_RES)
+    return M.terrain_knn_idw(MJ.point_table(_metric_points(_survey(spark, root))), METRIC_RES)
 
 
 def _heights(s: Survey) -> DataFrame:
-    p = _metric_points(s)
-    return M.normalize_height(p, M.terrain_knn_idw(p, METRIC_RES), METRIC_RES)
+    return MJ.heights(_metric_points(s), METRIC_RES)
 
 
 def normalize_height(spark, root):

@@ -72,15 +72,19 @@ def is_truncated(cat: DataFrame | None = None):
     return F.coalesce(F.col("size_bytes") < needed, F.lit(False))
 
 
-def record_stats(point_records: DataFrame, ground_classes=codes.PRODUCT_GROUND_CLASSES) -> DataFrame:
+def record_stats(point_records: DataFrame, ground_classes=codes.PRODUCT_GROUND_CLASSES,
+                 distinct: bool = True) -> DataFrame:
     """Per tile path: distinct records and whether any record is ground.
 
     A single count-distinct per tile plans as a two-phase aggregate that first shuffles
     on (tile_path, record_index), so a tile holding a large share of the survey is spread
-    over many tasks instead of landing in one.
+    over many tasks instead of landing in one. With distinct=False, n_points counts
+    records including repeats: enough to tell an empty tile, and a plain count combines
+    map-side, so only one row per tile and task is shuffled.
     """
+    n = F.count_distinct("record_index") if distinct else F.count("*")
     return point_records.groupBy("tile_path").agg(
-        F.count_distinct("record_index").alias("n_points"),
+        n.alias("n_points"),
         F.max(F.col("classification").isin(*ground_classes).cast("int")).alias("n_ground_flag"),
     ).select(
         F.col("tile_path").alias("tile_id"),
@@ -91,14 +95,16 @@ def record_stats(point_records: DataFrame, ground_classes=codes.PRODUCT_GROUND_C
 
 def tile_checks(tile_files: DataFrame, point_records: DataFrame,
                 ground_classes=codes.PRODUCT_GROUND_CLASSES,
-                required_epsg: tuple[int, ...] | None = None) -> DataFrame:
+                required_epsg: tuple[int, ...] | None = None, distinct: bool = True) -> DataFrame:
     """Judge every catalogued tile; the first failing check names the error.
 
     Checks in order: not a lidar file, truncated, no CRS, (CRS not among `required_epsg`),
     no points, no ground points. Returns the catalogue columns plus ok, error, n_points.
+    Jobs that only select the good tiles pass distinct=False (see `record_stats`): the
+    verdicts are the same, n_points then counts repeats too.
     """
     cat = catalog_files(tile_files)
-    stats = record_stats(point_records, ground_classes)
+    stats = record_stats(point_records, ground_classes, distinct)
     j = cat.join(stats, "tile_id", "left")
     err = (F.when(F.col("file_signature") != LAS_SIGNATURE, F.lit("not_lidar"))
            .when(is_truncated(), F.lit("truncated"))
