@@ -24,7 +24,7 @@ from pointgrid.sources import catalog as cat
 from pointgrid.sources import points as pts
 from pointgrid.sources.tables import Survey, table_path
 from pointgrid.streaming import tiles as ST
-from tests.conftest import survey
+from tests.conftest import assert_same_rows, survey
 
 
 # GeoTIFF files ----------------------------------------------------------------------------
@@ -346,3 +346,64 @@ def test_exact_median_matches_numpy(spark, accuracy):
     assert got.keys() == want.keys()
     for k in want:
         assert math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-12), (k, got[k], want[k])
+
+
+# Other writing jobs ------------------------------------------------------------------------------
+
+def test_batch_metrics_files_read_back_as_metric_layers(spark, tmp_path):
+    from pointgrid.plans import metrics_jobs as MJ
+
+    root = survey("sf0.001")
+    s = Survey(spark, root)
+    out = str(tmp_path / "metrics")
+    status = MJ.run_batch_metrics(s.tile_files, s.point_records, out, str(tmp_path / "status")).toPandas()
+    planned = queries.batch_metrics(spark, root).toPandas()
+    key = ["tile_id", "ok", "error", "n_points", "n_cells"]
+    assert (status[key].sort_values("tile_id").reset_index(drop=True)
+            .equals(planned[key].sort_values("tile_id").reset_index(drop=True)))
+    layers = queries.metric_layers(spark, root).toPandas()
+    for t in status[status.ok].itertuples():
+        folder, name = os.path.split(t.tile_id)
+        stem = name.rsplit(".", 1)[0]
+        cells = layers[layers.tile_id == t.tile_id]
+        cx0, cy1 = cells.cx.min(), cells.cy.max()
+        for metric in codes.METRIC_NAMES:
+            with open(os.path.join(out, folder, f"{stem}_{metric}_10m.tif"), "rb") as f:
+                arr = geotiff.decode(f.read())["array"][0]
+            m = cells[cells.metric == metric]
+            want = np.where(m.value.isna(), exports.FLOAT_NODATA, m.value).astype(np.float32)
+            assert np.array_equal(arr[(cy1 - m.cy).to_numpy(), (m.cx - cx0).to_numpy()], want)
+
+
+def test_point_table_and_quarantine_round_trip(spark, tmp_path):
+    s = Survey(spark, survey("odd"))
+    ingested = pts.point_ingest(s.tile_files, s.point_records)
+    pts.write_point_table(ingested, str(tmp_path / "points"))
+    back = spark.read.parquet(str(tmp_path / "points")).select(*ingested.columns)
+    assert_same_rows(back.toPandas(), ingested.toPandas(), rtol=0, atol=0)
+
+    pts.write_quarantine(s.point_records, s.class_codes, str(tmp_path / "quarantine"))
+    q = spark.read.parquet(str(tmp_path / "quarantine"))
+    summary = pts.unknown_class_summary(s.point_records, s.class_codes).toPandas()
+    assert q.count() == q.select("tile_path", "record_index").distinct().count()
+    per = q.groupBy("tile_path", "classification").count().toPandas()
+    merged = per.merge(summary, on=["tile_path", "classification"])
+    assert len(merged) == len(per) == len(summary) and (merged["count"] == merged.n_records).all()
+
+
+def test_streaming_tile_status_restart_matches_batch(spark, tmp_path):
+    root = survey("odd")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW listing AS SELECT * FROM read_parquet('{table_path(root, 'tile_files')}')")
+    paths_ = [r[0] for r in con.execute("SELECT DISTINCT path FROM listing ORDER BY path").fetchall()]
+    s = Survey(spark, root)
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _write_listing(con, feed, "tile_files_1.parquet", f"path < '{paths_[10]}'")
+    ST.streaming_tile_status(spark, feed, s.point_records, work)
+    _write_listing(con, feed, "tile_files_2.parquet", f"path >= '{paths_[9]}'")  # repeats one path
+    got = ST.streaming_tile_status(spark, feed, s.point_records, work).toPandas()
+    want = queries.tile_status(spark, root).toPandas()
+    assert got.tile_id.is_unique
+    cols = ["tile_id", "ok", "error", "n_points"]
+    assert (got[cols].sort_values("tile_id").reset_index(drop=True)
+            .equals(want[cols].sort_values("tile_id").reset_index(drop=True)))
