@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pointgrid.functions import codes
 from pointgrid.operators.nearest import nearest_fill
+from pointgrid.session import ensure_checkpoint_dir, materialize
 
 
 def mask_columns():
@@ -83,8 +84,12 @@ def fill_nearest(layers: DataFrame, by=("tile_id",), x="cx", y="cy", only_covere
     masking would blank them anyway.
     """
     cell = list(by) + [x, y]
-    found = gap_values(layers, by, x, y, only_covered, start_block)
-    return (layers.select(*cell, "dtm")
+    # The search reads the layers for its targets and donors and once more to join the
+    # result back; written once, the layers are computed once.
+    ensure_checkpoint_dir(layers.sparkSession)
+    base = materialize(layers.select(*cell, "dtm", *(["coverage"] if only_covered else [])), "fill-layers")
+    found = gap_values(base, by, x, y, only_covered, start_block)
+    return (base.select(*cell, "dtm")
             .join(found, cell, "left")
             .select(*cell, *filled_columns()))
 
