@@ -331,7 +331,7 @@ def _metric_points(s: Survey, unit: str = "m") -> DataFrame:
 
 def knn_ground(spark, root):
     """The six nearest ground points of every occupied 10 m cell."""
-    k = M.knn_ground(_metric_points(_survey(spark, root)), METRIC_RES)
+    k = M.knn_ground(MJ.point_table(_metric_points(_survey(spark, root))), METRIC_RES)
     return k.select("tile_id", "cx", "cy", F.col("rank").cast("int").alias("rank"), "point_id", "d2")
 
 

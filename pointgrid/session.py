@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings the jobs rely on. Adaptive execution re-plans joins from measured sizes
 # (broadcasting only sides that are measured small), coalesces small shuffle partitions
 # and splits skewed ones; the session time zone is UTC so timestamps and dates agree
-# with the survey's UTC fields.
+# with the survey's UTC fields. The adaptive broadcast limit is raised to 64 MB so the
+# tile-header side of point decoding (one row of about 80 bytes per file, some 800,000
+# files) stays a broadcast instead of shuffling every point by tile; above the measured
+# limit the join falls back to a sort-merge join with skew splitting.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
