@@ -9,18 +9,7 @@ from pointgrid.functions import codes
 from pointgrid.functions.grid import cell_index
 from pointgrid.operators.surfaces import tile_bounds
 from pointgrid.sources import catalog as cat
-
-
-def unique_records(point_records: DataFrame) -> DataFrame:
-    """One row per (tile_path, record_index) with the number of copies read.
-
-    Hashing on both keys spreads a tile holding a large share of the survey evenly.
-    """
-    return point_records.groupBy("tile_path", "record_index").agg(
-        F.count("*").alias("copies"),
-        F.first("classification").alias("classification"),
-        F.first("withheld").alias("withheld"),
-    )
+from pointgrid.sources import points as pts
 
 
 def header_bounds_check(tile_files: DataFrame, points: DataFrame) -> DataFrame:
@@ -103,22 +92,46 @@ def approx_occupied_cells(points: DataFrame, res: float = 1.0, rsd: float = 0.01
                                          F.count("*").alias("n_points"))
 
 
-def tile_quality_report(tile_files: DataFrame, point_records: DataFrame, points: DataFrame,
-                        class_codes: DataFrame) -> DataFrame:
-    """One sign-off line per catalogued tile: status, stale header, content counts."""
-    status = cat.tile_status(tile_files, point_records)
-    stale = header_bounds_check(tile_files, points).select("tile_id", "stale")
+def tile_quality_report(tile_files: DataFrame, point_records: DataFrame, class_codes: DataFrame) -> DataFrame:
+    """One sign-off line per catalogued tile: status, stale header, content counts.
+
+    Every figure comes from one shuffle of the records on (tile_path, record_index): that
+    grouping gives each distinct record with its number of copies, and the per-tile
+    counts, ground flag and decoded bounds (a repeat cannot move a minimum or maximum)
+    follow from it. Hashing on both keys spreads a tile holding a large share of the
+    survey over many tasks.
+    """
+    h = pts.lidar_headers(tile_files).drop("epsg")
     known = F.broadcast(class_codes.select(F.col("code").alias("classification"), F.lit(True).alias("_known")))
-    rec = unique_records(point_records).join(known, "classification", "left")
-    content = rec.groupBy(F.col("tile_path").alias("tile_id")).agg(
-        F.sum(F.col("copies") - 1).alias("n_repeated"),
-        F.count("*").alias("_n"),
-        F.count_if(F.col("classification").isin(*codes.NOISE_CLASSES)).alias("_noise"),
-        F.count_if(F.col("_known").isNull()).alias("n_unknown_class"),
-        F.count_if("withheld").alias("n_withheld"))
-    return (status.join(stale, "tile_id", "left").join(content, "tile_id", "left")
-            .select("tile_id", "ok", "error", "stale", "n_points",
-                    F.coalesce("n_repeated", F.lit(0)).cast("long").alias("n_repeated"),
-                    F.when(F.col("n_points") > 0, F.col("_noise") / F.col("n_points")).alias("noise_share"),
-                    F.coalesce("n_unknown_class", F.lit(0)).cast("long").alias("n_unknown_class"),
-                    F.coalesce("n_withheld", F.lit(0)).cast("long").alias("n_withheld")))
+    dec = point_records.join(h, "tile_path", "left")
+    coord = {a: F.col(f"{a}_raw") * F.col(f"scale_{a}") + F.col(f"offset_{a}") for a in "xyz"}
+    rec = dec.groupBy("tile_path", "record_index").agg(
+        F.count("*").alias("copies"),
+        F.first("classification").alias("classification"),
+        F.first("withheld").alias("withheld"),
+        *[F.first(coord[a]).alias(f"_{a}") for a in "xyz"])
+    per_tile = (rec.join(known, "classification", "left")
+                .groupBy(F.col("tile_path").alias("tile_id")).agg(
+                    F.count("*").alias("n_points"),
+                    F.max(F.col("classification").isin(*codes.PRODUCT_GROUND_CLASSES)).alias("has_ground"),
+                    F.sum(F.col("copies") - 1).alias("n_repeated"),
+                    F.count_if(F.col("classification").isin(*codes.NOISE_CLASSES)).alias("_noise"),
+                    F.count_if(F.col("_known").isNull()).alias("n_unknown_class"),
+                    F.count_if("withheld").alias("n_withheld"),
+                    *[agg(f"_{a}").alias(f"p_{name}_{a}") for a in "xyz"
+                      for name, agg in (("min", F.min), ("max", F.max))]))
+    checks = cat.tile_checks(tile_files, None, stats=per_tile)
+    off = None
+    for a in "xyz":
+        for name in ("min", "max"):
+            header, seen = F.col(f"{name}_{a}"), F.col(f"p_{name}_{a}")
+            bad = header.isNull() | (F.abs(header - seen) > F.col(f"scale_{a}"))
+            off = bad if off is None else off | bad
+    return checks.select(
+        "tile_id", "ok", "error",
+        F.when(F.col("p_min_x").isNotNull(), off).alias("stale"),
+        "n_points",
+        F.coalesce("n_repeated", F.lit(0)).cast("long").alias("n_repeated"),
+        F.when(F.col("n_points") > 0, F.col("_noise") / F.col("n_points")).alias("noise_share"),
+        F.coalesce("n_unknown_class", F.lit(0)).cast("long").alias("n_unknown_class"),
+        F.coalesce("n_withheld", F.lit(0)).cast("long").alias("n_withheld"))
\ No newline at end of file

@@ -428,7 +428,7 @@ def approx_occupied_cells(spark, root):
 def tile_quality_report(spark, root):
     """One sign-off line per tile."""
     s = _survey(spark, root)
-    return Q.tile_quality_report(s.tile_files, s.point_records, _ingested(s), s.class_codes)
+    return Q.tile_quality_report(s.tile_files, s.point_records, s.class_codes)
 
 
 # Layer rasters -------------------------------------------------------------------------------

@@ -95,16 +95,20 @@ def record_stats(point_records: DataFrame, ground_classes=codes.PRODUCT_GROUND_C
 
 def tile_checks(tile_files: DataFrame, point_records: DataFrame,
                 ground_classes=codes.PRODUCT_GROUND_CLASSES,
-                required_epsg: tuple[int, ...] | None = None, distinct: bool = True) -> DataFrame:
+                required_epsg: tuple[int, ...] | None = None, distinct: bool = True,
+                stats: DataFrame | None = None) -> DataFrame:
     """Judge every catalogued tile; the first failing check names the error.
 
     Checks in order: not a lidar file, truncated, no CRS, (CRS not among `required_epsg`),
     no points, no ground points. Returns the catalogue columns plus ok, error, n_points.
     Jobs that only select the good tiles pass distinct=False (see `record_stats`): the
-    verdicts are the same, n_points then counts repeats too.
+    verdicts are the same, n_points then counts repeats too. A job that already has
+    per-tile record statistics (tile_id, n_points, has_ground, and any other columns,
+    which are kept) passes them as `stats` instead of `point_records`.
     """
     cat = catalog_files(tile_files)
-    stats = record_stats(point_records, ground_classes, distinct)
+    if stats is None:
+        stats = record_stats(point_records, ground_classes, distinct)
     j = cat.join(stats, "tile_id", "left")
     err = (F.when(F.col("file_signature") != LAS_SIGNATURE, F.lit("not_lidar"))
            .when(is_truncated(), F.lit("truncated"))
