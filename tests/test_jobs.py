@@ -407,3 +407,27 @@ def test_streaming_tile_status_restart_matches_batch(spark, tmp_path):
     cols = ["tile_id", "ok", "error", "n_points"]
     assert (got[cols].sort_values("tile_id").reset_index(drop=True)
             .equals(want[cols].sort_values("tile_id").reset_index(drop=True)))
+
+
+def test_class_bands_stack_land_cover_then_present_masks(spark):
+    root = survey("sf0.001")
+    bands = queries.class_bands(spark, root)
+    index = queries.band_index(spark, root)
+    cover = queries.land_cover(spark, root)
+    masks = queries.presence_masks(spark, root)
+    cell = ["tile_id", "cx", "cy"]
+    # Every cell of a tile appears once in each of the tile's bands.
+    want = (cover.groupBy("tile_id").count()
+            .join(index.groupBy("tile_id").agg(F.first("n_bands").alias("n_bands")), "tile_id")
+            .select("tile_id", (F.col("count") * F.col("n_bands")).alias("rows")))
+    got = bands.groupBy("tile_id").agg(F.count("*").alias("rows"))
+    assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+    assert bands.groupBy("tile_id", "band", *cell[1:]).count().filter("count > 1").count() == 0
+    # Band 1 is land cover; each other band holds its class mask.
+    one = bands.filter("band = 1").join(cover, cell)
+    assert one.count() == cover.count()
+    assert one.filter((F.col("value") != F.col("land_cover")) | (F.col("code") != 0)).count() == 0
+    mask_of = F.coalesce(*[F.when(F.col("code") == c, F.col(f"m{c}")) for c in codes.BAND_CLASSES])
+    rest = bands.filter("band > 1").join(masks, cell)
+    assert rest.filter(F.col("value") != mask_of).count() == 0
+    assert bands.join(index, ["tile_id", "code", "band"], "left_anti").count() == 0

@@ -83,3 +83,18 @@ def test_float_nearest_search_matches_brute_force(spark):
         best = np.lexsort((dd.pid.to_numpy(), d2))[0]
         assert got.loc[r.tid, "z"] == dd.z.to_numpy()[best]
         assert abs(got.loc[r.tid, "d2"] - d2[best]) < 1e-6
+
+
+def test_seamless_grid_fill_matches_brute_force(spark):
+    """With no grouping key the whole survey is one grid: donors of any tile fill a gap."""
+    rng = np.random.default_rng(21)
+    a = _grid_layers(rng, "a", 0, 0, 50, 40, 0.04)
+    b = _grid_layers(rng, "b", 45, 30, 40, 50, 0.0)  # no terrain of its own, overlaps a
+    pdf = pd.concat([a, b]).drop_duplicates(["cx", "cy"]).assign(tile_id="survey")
+    layers = spark.createDataFrame(pdf[["cx", "cy", "dtm"]], "cx long, cy long, dtm double")
+    got = lc.fill_nearest(layers, by=()).toPandas()
+    want = _brute_fill(pdf)
+    assert len(got) == len(pdf)
+    for r in got.itertuples():
+        v, d2 = want[("survey", r.cx, r.cy)]
+        assert r.filled == v and r.d2 == d2, (r, v, d2)
