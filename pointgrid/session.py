@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 # with the survey's UTC fields. The adaptive broadcast limit is raised to 64 MB so the
 # tile-header side of point decoding (one row of about 80 bytes per file, some 800,000
 # files) stays a broadcast instead of shuffling every point by tile; above the measured
-# limit the join falls back to a sort-merge join with skew splitting.
+# limit the join falls back to a sort-merge join with skew splitting. A 1 MB file open
+# cost lets Spark split a small table (a few row groups of a few MB) over every core;
+# large files still split at spark.sql.files.maxPartitionBytes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
