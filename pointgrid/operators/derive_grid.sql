@@ -21,5 +21,5 @@ WITH h AS (
 )
 SELECT tile_id, layer, min(x) AS origin_x, min(y) AS origin_y,
        CAST(floor((max(x) - min(x)) / 1.0) AS BIGINT) + 1 AS width,
-       CAST(floor((max(y) - min(y)) / 1.0) AS BIGINT) + 1 AS height, 1.0 AS res_x, 1.0 AS res_y
+       CAST(floor((max(y) - min(y)) / 1.0) AS BIGINT) + 1 AS height, CAST(1.0 AS DOUBLE) AS res_x, CAST(1.0 AS DOUBLE) AS res_y
 FROM l GROUP BY tile_id, layer

@@ -73,6 +73,6 @@ WITH h AS (
 ), per AS (
   SELECT tile_id, land_cover, count(*) AS n_cells FROM cover GROUP BY tile_id, land_cover
 )
-SELECT tile_id, land_cover, n_cells, n_cells * 1.0 AS area,
+SELECT tile_id, land_cover, n_cells, CAST(n_cells AS DOUBLE) * 1.0 AS area,
        n_cells / sum(n_cells) OVER (PARTITION BY tile_id) AS share
 FROM per
