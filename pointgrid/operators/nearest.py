@@ -38,13 +38,23 @@ def _offsets(pairs):
 
 
 def boundary_donors(donors: DataFrame, keys=("tile_id",), x="cx", y="cy") -> DataFrame:
-    """Donor cells that have at least one 4-neighbour which is not a donor."""
+    """Donor cells that have at least one 4-neighbour which is not a donor.
+
+    One aggregation decides it: each donor row meets the rows its four neighbours emit
+    towards it, and a donor reached from fewer than four sides is on the boundary.
+    Other columns of `donors` (the payload) ride along on the donor's own row.
+    """
     k = list(keys)
+    payload = [c for c in donors.columns if c not in k + [x, y]]
+    own = donors.select(*k, x, y, *payload, F.lit(1).alias("_self"), F.lit(0).alias("_nb"))
     nb = (donors.select(*k, x, y, F.inline(_offsets(NEIGHBOURS4)))
-          .select(*k, (F.col(x) + F.col("_ox")).alias(x), (F.col(y) + F.col("_oy")).alias(y)))
-    interior = (nb.groupBy(*k, x, y).agg(F.count("*").alias("_n"))
-                .filter(F.col("_n") == 4).select(*k, x, y))
-    return donors.join(interior, k + [x, y], "left_anti")
+          .select(*k, (F.col(x) + F.col("_ox")).alias(x), (F.col(y) + F.col("_oy")).alias(y),
+                  F.lit(0).alias("_self"), F.lit(1).alias("_nb")))
+    cells = (own.unionByName(nb, allowMissingColumns=True)
+             .groupBy(*k, x, y)
+             .agg(F.max("_self").alias("_self"), F.sum("_nb").alias("_nb"),
+                  *[F.max(c).alias(c) for c in payload]))
+    return cells.filter((F.col("_self") == 1) & (F.col("_nb") < 4)).select(*k, x, y, *payload)
 
 
 # Packed ordering keys stay below 2**63 while 128 * B**4 does, i.e. for blocks up to 8192.
