@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointgrid.functions import codes, crs
+from pointgrid.functions import crs
 from pointgrid.operators import landcover as lc
 from pointgrid.operators import metrics as M
 from pointgrid.operators import quality as Q
