@@ -6,14 +6,18 @@ A corpus folder holds the Parquet datasets documents (doc_id, text, lang, source
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointgrid.llm import decontamination, mixing, quality_rules, sharding, simhash
-from pointgrid.session import materialize
+from pointgrid.llm import (decontamination, line_dedup, mixing, personal_data, quality_rules, repeated_spans, sharding,
+                           simhash, token_counts, token_files)
+from pointgrid.session import materialize, scratch_path
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 SHARDS = 8
+END_ID = 2
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -56,3 +60,43 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the least id among its near duplicates."""
     found = simhash.near_duplicates(read(spark, root, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def shared_lines_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's lines, how many of them are dropped as shared, and the SHA-256 of the rest."""
+    kept = line_dedup.drop_shared_lines(read(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file from `folder`, or else from the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def piece_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How many pieces a unigram tokenizer makes of each document."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    return read(spark, root, "documents").select(
+        "doc_id", token_counts.count_pieces(spark, F.col("text"), model).alias("n_pieces"))
+
+
+def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's place, length and checksum as read back from files of token ids."""
+    path = scratch_path(spark, "token-files")
+    config = tokenizer_file("word_bpe_49k.json", tokenizers).decode()
+    token_files.write_tokens(read(spark, root, "documents"), path, config, END_ID)
+    return token_files.read_tokens(spark, path, with_ids=False)
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document occurs before, in passages of 100 bytes or more, and the SHA-256 of the rest."""
+    return repeated_spans.remove_repeats(read(spark, root, "documents")).drop("kept")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's e-mail and IP addresses, card and phone numbers."""
+    docs = read(spark, root, "documents")
+    return personal_data.find_personal_data(docs, personal_data.train(docs)).select(
+        "doc_id", *[f"n_{k}" for k in personal_data.KINDS],
+        F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
