@@ -71,6 +71,11 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path under the checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write `df` once as Parquet under the checkpoint folder and read it back.
 
@@ -79,7 +84,14 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     shared storage on a cluster, so a lost executor does not lose the table.
     """
     spark = df.sparkSession
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table._written_to = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that `materialize` returned, once nothing reads it any more."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(table._written_to)
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
