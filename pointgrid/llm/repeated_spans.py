@@ -69,14 +69,42 @@ def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
+class Rows:
+    """Collects documents' arrays of places and gives them as frames of about ROWS rows.
+
+    A frame per document would cost more than finding its places.
+    """
+
+    ROWS = 200_000
+
+    def __init__(self, *columns: str):
+        self.columns, self.docs, self.arrays, self.held = columns, [], [], 0
+
+    def add(self, doc_id: int | None, text_hash: int, *arrays: np.ndarray) -> Iterator[pd.DataFrame]:
+        self.docs.append((doc_id, text_hash))
+        self.arrays.append(arrays)
+        self.held += len(arrays[0])
+        if self.held >= self.ROWS:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[pd.DataFrame]:
+        if self.docs:
+            n = [len(x[0]) for x in self.arrays]
+            ids, hashes = zip(*self.docs)
+            yield pd.DataFrame({"doc_id": pd.array(pd.Series(ids, dtype="Int64").repeat(n)), "text_hash": np.repeat(hashes, n),
+                                **{c: np.concatenate(x) for c, x in zip(self.columns, zip(*self.arrays))}})
+        self.docs, self.arrays, self.held = [], [], 0
+
+
 def list_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    found = Rows("at", "n", "anchor", "name")
     for b in batches:
-        for doc_id, text_hash, text in zip(b["doc_id"], b["text_hash"], b["text"]):
+        for doc_id, text_hash, text in zip(b["doc_id"].astype("Int64").tolist(), b["text_hash"], b["text"]):
             data = as_bytes(text)
             if len(data) >= LENGTH:
                 start, n, anchor, own = segments(data)
-                yield pd.DataFrame({"doc_id": pd.array([doc_id] * len(n), "Int64"), "text_hash": text_hash, "at": start, "n": n,
-                                    "anchor": anchor.view(np.int64), "name": own.view(np.int64)})
+                yield from found.add(doc_id, text_hash, start, n, anchor.view(np.int64), own.view(np.int64))
+    yield from found.rest()
 
 
 def sort_out_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,11 +130,12 @@ def sort_out_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 def list_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each place of the listed segments with its name of LENGTH bytes."""
+    found = Rows("at", "name")
     for b in batches:
-        for doc_id, text_hash, text, parts in zip(b["doc_id"], b["text_hash"], b["text"], b["parts"]):
-            at = np.concatenate([np.arange(p["at"], p["at"] + p["n"]) for p in parts])
-            yield pd.DataFrame({"doc_id": pd.array([doc_id] * len(at), "Int64"), "text_hash": text_hash, "at": at,
-                                "name": names(as_bytes(text))[1][at].view(np.int64)})
+        for doc_id, text_hash, text, starts, counts in zip(b["doc_id"].astype("Int64").tolist(), b["text_hash"], b["text"], b["starts"], b["counts"]):
+            at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            yield from found.add(doc_id, text_hash, at, names(as_bytes(text))[1][at].view(np.int64))
+    yield from found.rest()
 
 
 def later_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,7 +188,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     places = materialize(
         texts.dropDuplicates(["doc_id", "text_hash"])
         .join(closer, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
-        .select("doc_id", "text_hash", "text", "parts").mapInPandas(list_places, "doc_id long, text_hash int, at long, name long"), "places")
+        .select("doc_id", "text_hash", "text", F.col("parts.at").alias("starts"), F.col("parts.n").alias("counts"))
+        .mapInPandas(list_places, "doc_id long, text_hash int, at long, name long"), "places")
     keys = ["name", *order]
     later = materialize(places.repartitionByRange(*keys).sortWithinPartitions(*keys)
                         .mapInPandas(later_places, "doc_id long, text_hash int, at long, name long, n int"), "later-places")
@@ -182,14 +212,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
-            for doc_id, text, parts in zip(b["doc_id"], b["text"], b["gone"]):
-                data, parts = as_bytes(text), [] if parts is None else parts
-                kept, removed, spans = cut(data, np.array([p["at"] for p in parts], np.int64), np.array([p["n"] for p in parts], np.int64))
+            for doc_id, text, at, n in zip(b["doc_id"], b["text"], b["starts"], b["counts"]):
+                data, none = as_bytes(text), np.zeros(0, np.int64)
+                kept, removed, spans = cut(data, *((none, none) if at is None else (at, n)))
                 rows.append((doc_id, len(data), removed, spans, kept, hashlib.sha256(kept).hexdigest()))
             out = pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
             yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
     return (docs.select("doc_id", F.hash("text").alias("text_hash"), "text")
             .join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
-            .select("doc_id", "text", "gone")
+            .select("doc_id", "text", F.col("gone.at").alias("starts"), F.col("gone.n").alias("counts"))
             .mapInPandas(apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
