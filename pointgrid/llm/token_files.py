@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,18 +50,17 @@ class WordTokenizer:
         """Each text's ids as little-endian unsigned 32-bit integers; none for null."""
         # str.split() also splits at the separators 1C to 1F, which tokenizers keep
         split = [[] if t is None else re.split("[ \\t\\n\\r]+", t) if re.search("[\\x1c-\\x1f]", t) else t.split() for t in texts]
-        out, known = [], self.known
-        for words in split:
-            new = [w for w in set(words) if w not in known]
-            extra = {}
-            if new:
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                extra = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
-                if len(known) < KEPT_WORDS:
-                    known.update(extra)
-                    extra = {}
-            out.append(b"".join([extra[w] if w in extra else known[w] for w in words] if extra else map(known.__getitem__, words)))
-        return out
+        known = self.known
+        if new := list(set().union(*split).difference(known)):
+            found = dict(zip(new, self._each(new)))
+            if len(known) < KEPT_WORDS:
+                known.update(found)
+            else:
+                known = ChainMap(found, known)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def _each(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
 def write_tokens(docs: DataFrame, path: str, config: str, end_id: int) -> None:
@@ -97,8 +97,8 @@ def write_tokens(docs: DataFrame, path: str, config: str, end_id: int) -> None:
                                  "lengths": [[len(t) // 4 for t in texts]], "ids": [encode(ids, table_.value)]})
 
         for b in batches:
-            for doc_id, text in zip(b["doc_id"], b["text"]):
-                ids = tokenizer.ids([text])[0] + end
+            for doc_id, ids in zip(b["doc_id"], tokenizer.ids(b["text"].tolist())):
+                ids += end
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 texts.append(ids)
                 held += len(ids) // 4

@@ -153,6 +153,17 @@ def test_coded_blocks_round_trip():
         entropy_coding.decode(block[:-4] + b"\1\2\3\4", table)
 
 
+def test_words_are_tokenized_as_in_their_text(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 20)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
+        config = f.read()
+    exact, ours, r = Tokenizer.from_str(config), token_files.WordTokenizer(config), random.Random(2)
+    signs = " \t\n\x0b\x0c\x1c\x1f\x85\xa0\u3000\u0301aéÅΣςAb'sdt1٣.,<>İß😀中"
+    for _ in range(300):
+        texts = ["".join(r.choice(signs) for _ in range(r.randint(0, 14))) + r.choice(["", "<|endoftext|>"]) for _ in range(10)]
+        assert [np.frombuffer(x, "<u4").tolist() for x in ours.ids(texts)] == [exact.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
         config = f.read()
