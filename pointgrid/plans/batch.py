@@ -5,14 +5,15 @@ Order of work for one run:
 1. catalogue -> slice by path order -> skip tiles already finished with these parameters
    (in the run log, or in this job's own status table);
 2. judge the remaining tiles (first failing check, including an unsupported CRS);
-3. grid and fill the good tiles and write their four products;
-4. append one status row per processed tile, carrying the parameter hash, only after
-   the products are written, so a run stopped half-way redoes exactly the unfinished tiles.
+3. group by group of tiles, grid and fill the good ones and write their four products;
+4. after each group's products, append one status row per tile of the group, carrying the
+   parameter hash, so a run stopped half-way redoes one group and those not yet begun.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pointgrid.sinks import exports
 from pointgrid.sources import catalog as cat
 
 GRIDDING_EPSG = (32610,)
+TILES_PER_GROUP = 500
 STATUS_COLUMNS = ("tile_id", "ok", "error", "n_points", "n_cells")
 
 
@@ -51,6 +53,10 @@ def product_status(tile_files: DataFrame, point_records: DataFrame, tiles: DataF
     """Status rows of the processed tiles with the number of product cells each produced."""
     checks = (cat.tile_checks(tile_files, point_records, required_epsg=GRIDDING_EPSG)
               .join(tiles, "tile_id", "left_semi"))
+    return with_cell_counts(checks, cells)
+
+
+def with_cell_counts(checks: DataFrame, cells: DataFrame) -> DataFrame:
     n = cells.groupBy("tile_id").agg(F.count("*").alias("n_cells"))
     return (checks.join(n, "tile_id", "left")
             .select("tile_id", "ok", "error", "n_points",
@@ -73,12 +79,12 @@ def batch_products(spark: SparkSession, tile_files: DataFrame, point_records: Da
 def run_batch_products(spark: SparkSession, tile_files: DataFrame, point_records: DataFrame,
                        out_root: str, status_path: str, product_runs: DataFrame | None = None,
                        res: float = 1.0, unit: str = "m", start: int | None = None,
-                       end: int | None = None) -> DataFrame:
-    """Whole batch job: write products of the selected good tiles, then append status.
+                       end: int | None = None, tiles_per_group: int = TILES_PER_GROUP) -> DataFrame:
+    """Whole batch job: write the products of the selected good tiles and their status.
 
-    Rasters go to `out_root` mirroring the tile folders; the status table at
-    `status_path` is Parquet, appended once per run after the products are written.
-    Returns the status rows of this run.
+    Rasters go to `out_root` mirroring the tile folders. The status table at `status_path`
+    is Parquet, appended after each group of about `tiles_per_group` tiles. Returns the
+    status rows of this run.
     """
     ensure_checkpoint_dir(spark)
     params = params_hash(res, unit, None)
@@ -86,7 +92,21 @@ def run_batch_products(spark: SparkSession, tile_files: DataFrame, point_records
     prior = read_if_exists(spark, status_path)
     if prior is not None:
         done = prior.filter(F.col("ok") & (F.col("params_hash") == params)).select("tile_id")
-    tiles = materialize(selected_tiles(spark, tile_files, product_runs, params, start, end, done), "batch-tiles")
+    selected = selected_tiles(spark, tile_files, product_runs, params, start, end, done)
+    tiles = materialize(selected.select("tile_id"), "batch-tiles")
+    groups = max(1, -(-tiles.count() // tiles_per_group))
+    written = []
+    for k in range(groups):
+        group = tiles.filter(F.pmod(F.xxhash64("tile_id"), F.lit(groups)) == k)
+        status = materialize(write_group(tile_files, point_records, group, out_root, res, unit), "batch-status")
+        status.withColumn("params_hash", F.lit(params)).write.mode("append").parquet(status_path)
+        written.append(status)
+    return reduce(DataFrame.unionByName, written).select(*STATUS_COLUMNS)
+
+
+def write_group(tile_files: DataFrame, point_records: DataFrame, tiles: DataFrame, out_root: str, res: float,
+                unit: str) -> DataFrame:
+    """Write the products of the good ones among `tiles`; a status row per tile."""
     checks = materialize(cat.tile_checks(tile_files, point_records, required_epsg=GRIDDING_EPSG)
                          .join(tiles, "tile_id", "left_semi"), "batch-checks")
     good = checks.filter("ok").select("tile_id")
@@ -98,6 +118,4 @@ def run_batch_products(spark: SparkSession, tile_files: DataFrame, point_records
     exports.write_rasters(cells, catalog, crs, out_root, res).count()
     bands = lc.class_bands(cells, lc.band_index(lc.band_presence(cells)))
     exports.write_class_maps(bands, catalog, crs, out_root, res).count()
-    status = product_status(tile_files, point_records, tiles, cells).withColumn("params_hash", F.lit(params))
-    status.write.mode("append").parquet(status_path)
-    return status.select(*STATUS_COLUMNS)
+    return with_cell_counts(checks, cells)

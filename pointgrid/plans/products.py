@@ -165,6 +165,13 @@ def survey_canopy_height(points: DataFrame, res: float = 1.0,
             .select("cx", "cy", (F.col("dsm") - F.col("dtm_filled")).alias("chm")))
 
 
+def survey_land_cover(points: DataFrame, res: float = 1.0, radius_factor: float = DEFAULT_RADIUS_FACTOR) -> DataFrame:
+    """Land-cover code of each survey cell with a surface, from the raw layers of all tiles together."""
+    r = reach(points, res, radius_factor, keep=("tile_id", "point_id", "z", "classification"))
+    layers = layer_aggregates(r, by=(), layers=codes.ALL_LAYERS).filter(F.col("dsm").isNotNull())
+    return lc.land_cover(layers, keys=("cx", "cy"))
+
+
 def reflight_pairs(tile_files: DataFrame) -> DataFrame:
     """For each stem shared by tiles, the two tiles with the smallest paths, labelled
     'a' (earlier acquisition, then smaller path) and 'b'."""

@@ -175,7 +175,7 @@ def derive_grid(spark, root):
 def rasterize_layer(spark, root):
     """Per-tile raw terrain layer clipped to the ground points' cell range."""
     s = _survey(spark, root)
-    p = pts.unique_points(pts.decode_records(s.tile_files, s.point_records)
+    p = pts.unique_points(pts.select_layer(pts.decode_records(s.tile_files, s.point_records), "dtm")
                           .filter(F.col("epsg") == GRID_EPSG)
                           .select("tile_id", "point_id", "x", "y", "z", "classification"))
     return S.rasterize_layer(p, "dtm", PRODUCT_RES)
@@ -317,6 +317,11 @@ def survey_canopy_height(spark, root):
     return PR.survey_canopy_height(_grid_points(_survey(spark, root)), PRODUCT_RES)
 
 
+def survey_land_cover(spark, root):
+    """Land-cover code per cell of one seamless grid over all UTM tiles."""
+    return PR.survey_land_cover(_grid_points(_survey(spark, root)), PRODUCT_RES)
+
+
 def reflight_change(spark, root):
     """Surface change between two flights of the same tile."""
     s = _survey(spark, root)
@@ -528,12 +533,14 @@ def streaming_tile_status(spark, root):
     """Tile status kept by a stream over the listing (run to completion)."""
     s = _survey(spark, root)
     work = ST.scratch_folder(spark, "tile-status")
-    return ST.streaming_tile_status(spark, root, s.point_records, work, pattern="tile_files.parquet")
+    folder, pattern = ST.listing_files(spark, root)
+    return ST.streaming_tile_status(spark, folder, s.point_records, work, pattern=pattern)
 
 
 def incremental_products(spark, root):
     """Status of the incremental product stream over the listing (run to completion)."""
     s = _survey(spark, root)
     work = ST.scratch_folder(spark, "incremental-products")
-    return ST.incremental_products(spark, root, s.point_records, work, PRODUCT_RES, pattern="tile_files.parquet")
+    folder, pattern = ST.listing_files(spark, root)
+    return ST.incremental_products(spark, folder, s.point_records, work, PRODUCT_RES, pattern=pattern)
 

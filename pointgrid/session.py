@@ -28,12 +28,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pointgrid",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "pointgrid",
                   extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings (for scripts, tests and local runs)."""
-    b = (SparkSession.builder.master(master).appName(app)
-         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-         .config("spark.ui.enabled", "false"))
+    """A session with the recommended settings.
+
+    Without `shuffle_partitions`, a local session gets 8 and a cluster keeps its own setting.
+    """
+    b = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    if shuffle_partitions or master.startswith("local"):
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()

@@ -5,13 +5,14 @@ Records carry raw integers; the tile's header gives scale and offset. Repeated r
 shuffle on the record key; we shuffle on a *spatial block* of the tile instead, which also
 satisfies the de-duplication (copies fall in the same block) and leaves every partition
 holding whole neighbourhoods. The gridding that follows then combines most of its
-per-cell partial aggregates before its own shuffle, and a tile holding a large share of
-the survey is cut into many blocks rather than sent to one task.
+per-cell partial aggregates before its own shuffle. A block is cut further by ranges of the
+record index, so a tile of fixed area that keeps gaining records gives more groups, not
+larger ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointgrid.functions import codes, crs
@@ -19,6 +20,8 @@ from pointgrid.functions.grid import block_index
 
 # Side of the de-duplication block in CRS units (metres for projected tiles).
 DEFAULT_BLOCK = 64.0
+# Records of one tile whose index shares all but the lowest 20 bits may go to one task.
+INDEX_RANGE_BITS = 20
 
 POINT_COLUMNS = ("tile_id", "point_id", "x", "y", "z", "classification", "intensity",
                  "return_number", "number_of_returns", "point_source_id", "gps_time",
@@ -55,17 +58,24 @@ def decode_records(tile_files: DataFrame, point_records: DataFrame) -> DataFrame
     )
 
 
+def index_range(point_id: str = "point_id") -> Column:
+    """The range of about a million record indexes that a point falls in."""
+    return F.shiftright(point_id, INDEX_RANGE_BITS)
+
+
 def unique_points(points: DataFrame, block: float = DEFAULT_BLOCK) -> DataFrame:
-    """Drop repeated (tile_id, point_id) rows by shuffling on spatial blocks of each tile.
+    """Drop repeated (tile_id, point_id) rows by shuffling on spatial blocks and index ranges of each tile.
 
-    Copies are identical rows, so they share a block; the de-duplication aggregate is
+    Copies are identical rows, so they share a block and a range; the de-duplication aggregate is
     satisfied by the block partitioning and adds no second exchange.
     """
     keyed = (points
              .withColumn("_bx", block_index("x", block))
              .withColumn("_by", block_index("y", block))
-             .repartition("tile_id", "_bx", "_by"))
-    return keyed.dropDuplicates(["tile_id", "_bx", "_by", "point_id"]).drop("_bx", "_by")
+             .withColumn("_range", index_range())
+             .repartition("tile_id", "_bx", "_by", "_range"))
+    return (keyed.dropDuplicates(["tile_id", "_bx", "_by", "_range", "point_id"])
+            .drop("_bx", "_by", "_range"))
 
 
 def point_ingest(tile_files: DataFrame, point_records: DataFrame, block: float = DEFAULT_BLOCK) -> DataFrame:
@@ -81,7 +91,7 @@ def orphan_records(tile_files: DataFrame, point_records: DataFrame) -> DataFrame
 def write_point_table(points: DataFrame, out_path: str, mode: str = "overwrite") -> None:
     """Write points as Parquet partitioned by tile; big tiles are spread over several files."""
     (points
-     .repartition("tile_id", block_index("x", 1000.0), block_index("y", 1000.0))
+     .repartition("tile_id", block_index("x", 1000.0), block_index("y", 1000.0), index_range())
      .write.mode(mode).partitionBy("tile_id").parquet(out_path))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pointgrid.plans import products as PR
 from pointgrid.session import ensure_checkpoint_dir, materialize, read_if_exists
 from pointgrid.sources import catalog as cat
-from pointgrid.sources.tables import TILE_FILES
+from pointgrid.sources.tables import TILE_FILES, table_path
 
 GRIDDING_EPSG = (32610,)
 
@@ -35,6 +35,15 @@ GRIDDING_EPSG = (32610,)
 LISTING_PATTERN = "tile_files*.parquet"
 
 
+def listing_files(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and file pattern of a survey's listing, which is one Parquet file or a folder of them."""
+    listing = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "tile_files"))
+    fs = listing.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(listing).isDirectory():
+        return table_path(root, "tile_files"), "*.parquet"
+    return root, listing.getName()
+
+
 def listing_stream(spark: SparkSession, folder: str, pattern: str = LISTING_PATTERN,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The tile listing as a stream: every listing file matching `pattern` in `folder`,

@@ -123,6 +123,45 @@ def test_batch_products_writes_once_and_resumes(spark, tmp_path):
     assert len(more) == 3 + len(failed) and not set(more.tile_id) & set(first[first.ok].tile_id)
 
 
+def test_batch_products_stopped_half_way_redoes_the_rest_only(spark, tmp_path, monkeypatch):
+    s = Survey(spark, survey("sf0.001"))
+    out, status = str(tmp_path / "out"), str(tmp_path / "status")
+    write, calls = B.exports.write_rasters, []
+
+    def failing(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("stopped by the test")
+        return write(*args)
+
+    monkeypatch.setattr(B.exports, "write_rasters", failing)
+    run = lambda: B.run_batch_products(spark, s.tile_files, s.point_records, out, status, start=0, end=8, tiles_per_group=4)
+    with pytest.raises(OSError):
+        run()
+    first = spark.read.parquet(status).toPandas()
+    assert 0 < len(first) < 8
+    rest = run().toPandas()
+    assert not set(rest.tile_id) & set(first[first.ok].tile_id)
+    assert len(set(rest.tile_id) | set(first.tile_id)) == 8
+
+
+def test_a_growing_tile_gives_more_groups_not_larger_ones(spark):
+    points = spark.range(0, 5_000_000, 50).select(F.lit("t").alias("tile_id"), F.col("id").alias("point_id"),
+                                                  F.lit(1.0).alias("x"), F.lit(1.0).alias("y"))
+    groups = points.groupBy(pts.index_range()).count().toPandas()
+    assert len(groups) == 5 and groups["count"].max() <= (1 << 20) / 50 + 1
+    assert pts.unique_points(points.union(points)).count() == 100_000
+
+
+@pytest.mark.parametrize("name", ["streaming_tile_status"])
+def test_streams_read_a_listing_folder(spark, tmp_path, name):
+    root = survey("odd")
+    for table in ("tile_files", "point_records"):
+        spark.read.parquet(table_path(root, table)).repartition(3).write.parquet(table_path(str(tmp_path), table))
+    got, want = (getattr(queries, name)(spark, r).toPandas() for r in (str(tmp_path), root))
+    assert_same_rows(got, want)
+
+
 def _write_listing(con, folder: str, name: str, where: str) -> None:
     """Copy the listing rows matching `where` into one new listing file (types kept)."""
     os.makedirs(folder, exist_ok=True)
