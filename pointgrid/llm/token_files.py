@@ -8,6 +8,7 @@ in the order of their ids and never cross blocks, so blocks can be decoded in pa
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections import ChainMap
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pointgrid.llm.entropy_coding import Table, decode, encode
+from pointgrid.session import discard, materialize
 
 BLOCK_TOKENS = 1 << 20
 #: Words whose ids a Python worker keeps; further new words are tokenized each time.
 KEPT_WORDS = 400_000
+#: Texts that are split into words at once, which bounds the memory for the words.
+TEXTS_AT_ONCE = 500
 
 
 class WordTokenizer:
@@ -42,6 +46,8 @@ class WordTokenizer:
     @classmethod
     def of(cls, config: str) -> WordTokenizer:
         """The worker's tokenizer for `config`, kept from task to task."""
+        # Spark keeps every core busy, so threads of the library would only wait for each other
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if cls.current is None or cls.current[0] != config:
             cls.current = (config, cls(config))
         return cls.current[1]
@@ -72,45 +78,55 @@ def write_tokens(docs: DataFrame, path: str, config: str, end_id: int) -> None:
     spark = docs.sparkSession
     config_ = spark.sparkContext.broadcast(config)
     size = max(Tokenizer.from_str(config).get_vocab_size(), end_id + 1)
+    narrow = "<u2" if size <= 1 << 16 else "<u4"
+
+    def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer, end = WordTokenizer.of(config_.value), np.array([end_id], "<u4").tobytes()
+        for b in batches:
+            texts = b["text"].tolist()
+            ids = [np.frombuffer(x + end, "<u4").astype(narrow).tobytes() for at in range(0, len(texts), TEXTS_AT_ONCE)
+                   for x in tokenizer.ids(texts[at:at + TEXTS_AT_ONCE])]
+            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "ids": ids})
+
+    # tokenizing costs most, so it is done once, before the frequencies are known and the rows are sorted
+    tokenized = materialize(docs.select("doc_id", "text").mapInPandas(tokenize, "doc_id long, ids binary"), "token-ids")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, n = WordTokenizer.of(config_.value), np.zeros(size, np.int64)
+        n = np.zeros(size, np.int64)
         for b in batches:
-            for ids in tokenizer.ids(b["text"].tolist()):
-                n += np.bincount(np.frombuffer(ids, "<u4"), minlength=size)
-            n[end_id] += len(b)
+            n += np.bincount(np.frombuffer(b"".join(b["ids"]), narrow), minlength=size)
         at = np.flatnonzero(n)
         yield pd.DataFrame({"id": at, "n": n[at]})
 
-    counts = docs.select("text").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = tokenized.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts.write.parquet(f"{path}/frequencies")
     table_ = spark.sparkContext.broadcast(read_table(spark, path))
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, part, block = WordTokenizer.of(config_.value), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
+        part, block = TaskContext.get().partitionId(), 0
         doc_ids, texts, held = [], [], 0
 
         def packed() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(texts), "<u4")
+            ids = np.frombuffer(b"".join(texts), narrow)
+            lengths = [len(t) // ids.itemsize for t in texts]
             return pd.DataFrame({"part": [part], "block": [block], "n_tokens": [len(ids)], "doc_ids": [doc_ids],
-                                 "lengths": [[len(t) // 4 for t in texts]], "ids": [encode(ids, table_.value)]})
+                                 "lengths": [lengths], "ids": [encode(ids, table_.value)]})
 
         for b in batches:
-            for doc_id, ids in zip(b["doc_id"], tokenizer.ids(b["text"].tolist())):
-                ids += end
+            for doc_id, ids in zip(b["doc_id"], b["ids"]):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 texts.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // np.dtype(narrow).itemsize
                 if held >= BLOCK_TOKENS:
                     yield packed()
                     doc_ids, texts, held, block = [], [], 0, block + 1
         if texts:
             yield packed()
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (tokenized.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInPandas(blocks, "part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary")
      .write.parquet(f"{path}/blocks"))
+    discard(tokenized)
 
 
 def read_table(spark: SparkSession, path: str) -> Table:
