@@ -6,14 +6,23 @@ rule in each stratum. Going from the highest score down, a cutoff is admitted wh
 documents that it rejects are so few that a true rate over the risk would give as few only
 with a probability under the error level (the exact binomial bound). A fixed order of tests
 needs no correction for the number of cutoffs; the error level is divided by the number of
-rules and strata (Bonferroni). Of the admitted cutoffs, the one is taken that rejects the most
-low-quality documents less good ones. A stratum with too few labels gets no cutoff.
+rules and strata, all strata pooled being one more (Bonferroni). Of the admitted cutoffs, the one
+is taken that rejects the most low-quality documents less good ones.
+
+A stratum with so few good labels that it could admit no cutoff takes those of the pool. Their
+bound covers the good documents of all strata together, in the shares that the labels have, and
+not those of the one stratum; so its own labels, if it has any, must not show a loss over the
+risk. With t tests, fewer than log(error / t) / log(1 - risk) good labels are too few: 596 for
+four rules, four strata, a risk of 0.01 and an error of 0.05. If the pool has fewer, no document
+is rejected but by the base rules.
 
 Everything runs in column expressions; no document leaves its partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,14 +108,31 @@ def allowed_rejections(n: Column, risk: float, level: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.floor(n * risk).cast("long")), zero, step, lambda acc: acc["k"])
 
 
+def best_cutoffs(counts: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
+    """The best admitted cutoff (stratum, rule, cutoff) of each rule in each stratum that has one.
+
+    counts: good and low-quality labels per stratum, rule and score. allowed: how many rejections
+    a number of good documents admits.
+    """
+    down = Window.partitionBy("stratum", "rule").orderBy(F.col("score").desc())
+    gain = F.col("low_out") - F.col("good_out")
+    n = counts.groupBy(F.col("stratum").alias("_stratum"), F.col("rule").alias("_rule")).agg(F.sum("good").alias("n"))
+    return (counts.withColumns({"good_out": F.sum("good").over(down), "low_out": F.sum("low").over(down)})
+            .join(n.withColumn("allowed", allowed(F.col("n"))),
+                  F.col("stratum").eqNullSafe(F.col("_stratum")) & (F.col("rule") == F.col("_rule")))
+            .where(F.col("good_out") <= F.col("allowed")).where(gain > 0)
+            .groupBy("stratum", "rule").agg(F.max_by("score", F.struct(gain, "score")).alias("cutoff")))
+
+
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.01,
                   error: float = 0.05) -> DataFrame:
     """One row (stratum, cutoffs) per stratum: a map from each rule to the score it rejects from.
 
     measured: doc_id, the stratum and MEASURES. labels: doc_id and quality (1 good, 0 low); rows
     with a null quality are ignored. risk: the share of good documents that one rule may reject.
-    error: the probability that any rule in any stratum exceeds it. A rule without an admitted
-    cutoff, or with one that rejects no more low-quality than good documents, isn't in the map.
+    error: the probability that any rule in any stratum, or in the pool, exceeds it. A rule without
+    an admitted cutoff, or with one that rejects no more low-quality than good documents, isn't in
+    the map. Strata with too few labels, or none, have the pool's cutoffs.
     """
     rules = rule_scores()
     scored = (measured.withColumnRenamed(stratum, "_stratum")
@@ -116,18 +142,19 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang",
     counts = scored.groupBy("stratum", "rule", "score").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("low"))
     counts = materialize(counts, "label-counts")  # strata x rules x scores, however many labels
-    by = Window.partitionBy("stratum", "rule")
-    down = by.orderBy(F.col("score").desc())
-    strata = counts.groupBy("stratum", "rule").agg(F.sum("good").alias("n"))
-    tests = max(1, strata.count())
-    allowed = strata.withColumn("allowed", allowed_rejections(F.col("n"), risk, F.lit(error / tests)))
-    a = allowed.select(F.col("stratum").alias("_stratum"), F.col("rule").alias("_rule"), "allowed")
-    gain = F.col("low_out") - F.col("good_out")
-    best = (counts.withColumns({"good_out": F.sum("good").over(down), "low_out": F.sum("low").over(down)})
-            .join(a, F.col("stratum").eqNullSafe(F.col("_stratum")) & (F.col("rule") == F.col("_rule")))
-            .where(F.col("good_out") <= F.col("allowed")).where(gain > 0)
-            .groupBy("stratum", "rule").agg(F.max_by("score", F.struct(gain, "score")).alias("cutoff")))
-    return materialize(best.groupBy("stratum").agg(
+    tests = max(1, counts.select("stratum", "rule").distinct().count() + len(rules))
+    allowed = lambda n: allowed_rejections(n, risk, F.lit(error / tests))
+    own = best_cutoffs(counts, allowed)
+    pool = best_cutoffs(counts.groupBy("rule", "score").agg(F.sum("good").alias("good"), F.sum("low").alias("low"))
+                        .withColumn("stratum", F.lit(0)), allowed).select("rule", "cutoff")
+    c = counts.select(F.col("stratum").alias("_stratum"), F.col("rule").alias("_rule"), "score", "good")
+    lost = F.when(F.col("score") >= F.col("cutoff"), F.col("good")).otherwise(0)
+    lent = (measured.select(F.col(stratum).alias("stratum")).distinct().crossJoin(F.broadcast(pool))
+            .join(c, F.col("stratum").eqNullSafe(F.col("_stratum")) & (F.col("rule") == F.col("_rule")), "left")
+            .groupBy("stratum", "rule", "cutoff")
+            .agg(F.coalesce(F.sum("good"), F.lit(0)).alias("n"), F.coalesce(F.sum(lost), F.lit(0)).alias("lost"))
+            .where(allowed(F.col("n")) < 0).where(F.col("lost") <= risk * F.col("n")))
+    return materialize(own.unionByName(lent.select("stratum", "rule", "cutoff")).groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "cutoffs")
 
 

@@ -116,6 +116,20 @@ def test_rules_reject_junk_and_keep_good(spark):
     assert len(kept) >= 0.97 * 3000
 
 
+def test_strata_with_few_labels_take_the_cutoffs_of_all(spark):
+    # texts and languages are made up for the test; in the last one, symbols are a part of good texts
+    junk = lambda i: prose(i, 60).replace(" ", " $")
+    rows = [(i, "en", junk(i) if i < 200 else prose(i, 60), int(i >= 200)) for i in range(2700)]
+    rows += [(i, "rare", junk(i) if i < 3010 else prose(i, 60), int(i >= 3010)) for i in range(3000, 3040)]
+    rows += [(i, None, junk(i) if i < 4010 else prose(i, 60), None) for i in range(4000, 4020)]
+    rows += [(i, "code", junk(i), 1) for i in range(5000, 5005)]
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string, quality int")
+    kept = {r.doc_id for r in quality_rules.keep_good(df.drop("quality"), df.select("doc_id", "quality")).collect()}
+    assert not kept & {*range(200), *range(3000, 3010), *range(4000, 4010)}
+    assert {*range(5000, 5005)} <= kept
+    assert len(kept & {*range(3010, 3040), *range(4010, 4020)}) >= 38
+
+
 def test_shards_are_a_permutation(spark, docs, texts):
     for n in (1, 2, 5, 64, 1000):
         assert sorted(sharding.permute(np.arange(n), n, 3)) == list(range(n))
