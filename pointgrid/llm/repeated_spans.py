@@ -107,11 +107,22 @@ def list_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from found.rest()
 
 
+def same_place(rows: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the rows numbered `a` name the same document and place as those numbered `b`."""
+    same = np.ones(len(a), bool)
+    for c in ("at", "text_hash"):
+        values = rows[c].to_numpy()
+        same &= values[a] == values[b]
+    none, ids = rows["doc_id"].isna().to_numpy(), rows["doc_id"].fillna(0).to_numpy()
+    return same & (none[a] == none[b]) & (ids[a] == ids[b])
+
+
 def sort_out_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From segments sorted by anchor, name and occurrence: repeats, and those that need a closer look.
 
     A partition may begin or end among the segments of an anchor. Its first and last ones are
-    looked at more closely in any case, so that nothing depends on where partitions end.
+    looked at more closely in any case, so that nothing depends on where partitions end. Equal
+    rows of the documents list a segment several times; it is no repeat of itself.
     """
     held, looked = None, True
     for b in batches:
@@ -122,7 +133,10 @@ def sort_out_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         akin = anchor[at[1:]] == anchor[at[:-1]]
         look = np.r_[looked, akin] | np.r_[akin, False]
         held, looked = rows.iloc[at[-1:]], bool(look[-1])
-        out = pd.concat([rows[~first].assign(repeat=True), rows.iloc[at[:-1][look[:-1]]].assign(repeat=False)])
+        later = np.flatnonzero(~first)
+        source = at[np.cumsum(first)[later] - 1]
+        later = later[~same_place(rows, later, source)]
+        out = pd.concat([rows.iloc[later].assign(repeat=True), rows.iloc[at[:-1][look[:-1]]].assign(repeat=False)])
         yield out[["doc_id", "text_hash", "at", "n", "repeat"]]
     if held is not None:
         yield held.assign(repeat=False)[["doc_id", "text_hash", "at", "n", "repeat"]]

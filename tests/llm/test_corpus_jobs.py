@@ -272,6 +272,14 @@ def test_repeated_passages(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got.collect()} == want
 
 
+def test_repeated_rows_keep_their_text(spark):
+    a, b = prose(1, 90), prose(2, 90)
+    rows = [(1, a), (1, a), (1, a), (2, b), (3, a), (3, a), (None, prose(3, 90)), (None, prose(3, 90)), (None, prose(4, 90))]
+    got = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    want = [(i, b"" if i == 3 else t.encode()) for i, t in rows]
+    assert sorted((str(r.doc_id), bytes(r.kept)) for r in got.collect()) == sorted((str(i), t) for i, t in want)
+
+
 def test_tagger_gradient():
     r = np.random.default_rng(3)
     model, x, y = tagger.Tagger(6, 3, 4), r.integers(0, 6, (3, 7)), r.integers(0, 3, (3, 7))
