@@ -20,8 +20,8 @@ from pointgrid.llm.rows import packed, unpacked
 
 #: One edit is allowed per so many characters of an item, so its pieces are about as long.
 CHARS_PER_EDIT = 25
-#: Shorter items are common phrases and prove nothing.
-MIN_CHARS = 50
+#: Shorter items are found only unchanged and as whole words: with edits, they would match common phrases.
+EXACT_BELOW = 50
 #: Characters of items that are sent to the executors at once; a larger set goes in several passes.
 BLOCK_CHARS = 20_000_000
 
@@ -55,12 +55,18 @@ def least_distance(pattern: str, text: str) -> int:
     return best
 
 
+def whole_words(text: str, a: int, b: int) -> bool:
+    """Whether text[a:b] neither begins nor ends inside a word."""
+    inside = lambda k: 0 < k < len(text) and text[k - 1].isalnum() and text[k].isalnum()
+    return not inside(a) and not inside(b)
+
+
 @lru_cache(maxsize=2)
-def automaton(items: tuple[tuple[int, str], ...], chars_per_edit: int) -> ahocorasick.Automaton:
+def automaton(items: tuple[tuple[int, str], ...], chars_per_edit: int, exact_below: int) -> ahocorasick.Automaton:
     """All pieces of the items, each with its places: item number, offset in the item."""
     places: dict[str, list[tuple[int, int]]] = {}
     for n, (_, item) in enumerate(items):
-        for at, piece in pieces(item, len(item) // chars_per_edit):
+        for at, piece in pieces(item, len(item) // chars_per_edit if len(item) >= exact_below else 0):
             places.setdefault(piece, []).append((n, at))
     found = ahocorasick.Automaton()
     for piece, where in places.items():
@@ -69,16 +75,21 @@ def automaton(items: tuple[tuple[int, str], ...], chars_per_edit: int) -> ahocor
     return found
 
 
-def leaked_items(text: str | None, items: tuple[tuple[int, str], ...], chars_per_edit: int) -> list[tuple[int, int]]:
+def leaked_items(text: str | None, items: tuple[tuple[int, str], ...], chars_per_edit: int,
+                 exact_below: int = EXACT_BELOW) -> list[tuple[int, int]]:
     """(item id, edits) of each item that `text` contains within its error budget."""
     text = normalise(text)
     starts: dict[int, set[int]] = {}
-    for end, (length, where) in automaton(items, chars_per_edit).iter(text):
+    for end, (length, where) in automaton(items, chars_per_edit, exact_below).iter(text):
         for n, at in where:
             starts.setdefault(n, set()).add(end + 1 - length - at)
     out = []
     for n, found in sorted(starts.items()):
         item_id, item = items[n]
+        if len(item) < exact_below:
+            if any(whole_words(text, start, start + len(item)) for start in found):
+                out.append((item_id, 0))
+            continue
         budget, least, end = len(item) // chars_per_edit, len(item), 0
         spans: list[list[int]] = []  # parts of the text to compare, without overlaps
         for start in sorted(found):
@@ -94,13 +105,13 @@ def leaked_items(text: str | None, items: tuple[tuple[int, str], ...], chars_per
     return out
 
 
-def benchmark_blocks(benchmark: DataFrame, min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS) -> list[DataFrame]:
+def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[DataFrame]:
     """The normalised items (item_id, text) in parts of about `block_chars` characters.
 
-    Null, empty and short items are left out; equal ones count once, under the least id.
+    Null and empty items are left out; equal ones count once, under the least id.
     """
     clean = F.udf(normalise, "string")
-    items = (benchmark.select("item_id", clean("text").alias("text")).where(F.length("text") >= min_chars)
+    items = (benchmark.select("item_id", clean("text").alias("text")).where(F.length("text") > 0)
              .groupBy("text").agg(F.min("item_id").alias("item_id")))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // block_chars)
@@ -108,7 +119,7 @@ def benchmark_blocks(benchmark: DataFrame, min_chars: int = MIN_CHARS, block_cha
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT,
-               min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+               exact_below: int = EXACT_BELOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """`docs` with `leaks`: an array of (item_id, edits), one entry per benchmark item in the text.
 
     A document passes each block of items in turn, so the benchmark may be of any size. An item
@@ -122,11 +133,11 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHAR
         items = docs.sparkSession.sparkContext.broadcast(items)
 
         def leaks(text: pd.Series) -> pd.Series:
-            return pd.Series([leaked_items(t, items.value, chars_per_edit) for t in text], dtype=object)
+            return pd.Series([leaked_items(t, items.value, chars_per_edit, exact_below) for t in text], dtype=object)
 
         return F.pandas_udf(leaks, kind)
 
-    found = [finder(block)("text") for block in benchmark_blocks(benchmark, min_chars, block_chars)]
+    found = [finder(block)("text") for block in benchmark_blocks(benchmark, block_chars)]
     return docs.withColumn("leaks", F.concat(F.array().cast(kind), *found))
 
 

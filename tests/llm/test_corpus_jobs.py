@@ -212,6 +212,14 @@ def test_edit_distance_and_leaks():
     assert found(budget + 1) == []
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "So: what is  the Capital of Peru?"), (2, "what is the capital of Perugia"), (3, "what is the capitol of peru"),
+                                  (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "What is the capital of Peru"), (8, " "), (9, None)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.leaked(docs, items).collect()] == [(1, 7, 0)]
+    assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {2, 3, 4}
+
+
 def test_shared_lines(spark):
     a, b = "This line is long enough to count", "this LINE is also long enough, yes"
     rows = [(1, f"{a}\nx\n{b}"), (2, f" {a.upper()}\t\nshort\nshort"), (3, f"{a}\n{b}\n{a}"), (4, None), (None, a), (5, ""), (6, f"{b}\n{b}")]
