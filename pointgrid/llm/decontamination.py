@@ -106,13 +106,13 @@ def leaked_items(text: str | None, items: tuple[tuple[int, str], ...], chars_per
 
 
 def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[DataFrame]:
-    """The normalised items (item_id, text) in parts of about `block_chars` characters.
+    """The normalised items (item_ids, text) in parts of about `block_chars` characters.
 
-    Null and empty items are left out; equal ones count once, under the least id.
+    Null and empty items are left out; equal ones are one row with all their ids.
     """
     clean = F.udf(normalise, "string")
     items = (benchmark.select("item_id", clean("text").alias("text")).where(F.length("text") > 0)
-             .groupBy("text").agg(F.min("item_id").alias("item_id")))
+             .groupBy("text").agg(F.collect_set(F.struct("item_id")).alias("item_ids")))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // block_chars)
     return [items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k) for k in range(blocks)]
@@ -128,12 +128,15 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHAR
     kind = "array<struct<item_id: bigint, edits: int>>"
 
     def finder(block: DataFrame):
-        # ids may be null, so the texts, which are distinct, give the order
-        items = tuple((r.item_id, r.text) for r in sorted(block.collect(), key=lambda r: r.text))
-        items = docs.sparkSession.sparkContext.broadcast(items)
+        # each text is searched once, under its number
+        rows = sorted(block.collect(), key=lambda r: r.text)
+        send = docs.sparkSession.sparkContext.broadcast
+        items = send(tuple((n, r.text) for n, r in enumerate(rows)))
+        ids = send([[x.item_id for x in r.item_ids] for r in rows])
 
         def leaks(text: pd.Series) -> pd.Series:
-            return pd.Series([leaked_items(t, items.value, chars_per_edit, exact_below) for t in text], dtype=object)
+            return pd.Series([[(i, edits) for n, edits in leaked_items(t, items.value, chars_per_edit, exact_below) for i in ids.value[n]]
+                              for t in text], dtype=object)
 
         return F.pandas_udf(leaks, kind)
 

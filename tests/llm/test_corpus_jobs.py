@@ -220,6 +220,14 @@ def test_short_benchmark_items_are_found_as_whole_words(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {2, 3, 4}
 
 
+def test_equal_benchmark_items_are_all_reported(spark):
+    item = prose(9, 30)
+    docs = spark.createDataFrame([(1, f"a {item} b"), (2, "other")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, item.upper()), (None, item), (9, prose(8, 30))], "item_id long, text string")
+    found = [tuple(r) for r in decontamination.leaked(docs, items).collect()]
+    assert sorted(found, key=str) == [(1, 7, 0), (1, 8, 0), (1, None, 0)]
+
+
 def test_shared_lines(spark):
     a, b = "This line is long enough to count", "this LINE is also long enough, yes"
     rows = [(1, f"{a}\nx\n{b}"), (2, f" {a.upper()}\t\nshort\nshort"), (3, f"{a}\n{b}\n{a}"), (4, None), (None, a), (5, ""), (6, f"{b}\n{b}")]
