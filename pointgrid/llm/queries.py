@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointgrid.llm import (decontamination, line_dedup, mixing, personal_data, quality_rules, repeated_spans, sharding,
-                           simhash, token_counts, token_files)
+from pointgrid.llm import (decontamination, jaccard_join, line_dedup, mixing, personal_data, quality_rules, repeated_spans,
+                           sharding, simhash, token_counts, token_files)
 from pointgrid.session import materialize, scratch_path
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -100,3 +100,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return personal_data.find_personal_data(docs, personal_data.train(docs)).select(
         "doc_id", *[f"n_{k}" for k in personal_data.KINDS],
         F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of shingles and the least id among the documents that share most of them with it."""
+    return jaccard_join.similar_documents(read(spark, root, "documents"))
