@@ -84,24 +84,29 @@ def measure_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             .mapInPandas(measure, "doc_id long, text_hash long, n_shingles long, set_id long, first array<long>"))
 
 
+def shared_shingles(first: DataFrame) -> DataFrame:
+    """(shingle, texts) for the shingles in more than one row of `first` (set_id, shingle, any more), each set once."""
+    return materialize(first.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-shingles")
+
+
 def suspect_sets(docs: DataFrame, measured: DataFrame, size: int, percent: int) -> DataFrame:
     """The sets that share one of their first shingles with another: set_id, n, shingles, bits, first.
 
     Here common shingles come last in the order, so `first` holds them only where little else is left.
     """
-    first = measured.select("set_id", F.explode("first").alias("shingle"))
-    counts = materialize(first.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-                         .where("a <> b").select("shingle", "texts"), "shared-shingles")
+    # one text stands for all with its set
+    texts = materialize(measured.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("t"))
+                        .select("set_id", F.col("t.doc_id").alias("_id"), F.col("t.text_hash").alias("_hash")), "distinct-sets")
+    same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    first = measured.join(texts.drop("set_id"), same_text, "left_semi").select("set_id", F.explode("first").alias("shingle"))
+    counts = shared_shingles(first)
     total = counts.agg(F.sum("texts")).first()[0] or 0
     # at most total / bound shingles can be that frequent
     bound = max(COMMON, total // MOST_COMMON + 1)
     common = docs.sparkSession.sparkContext.broadcast(
         np.sort(counts.where(F.col("texts") >= bound).select("shingle").toPandas()["shingle"].to_numpy(np.int64)))
     suspects = first.join(counts, "shingle", "left_semi").select("set_id").distinct()
-    # one text stands for all with its set
-    texts = (measured.join(suspects, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("t"))
-             .select(F.col("t.doc_id").alias("_id"), F.col("t.text_hash").alias("_hash")))
-    texts = materialize(texts, "suspects")
+    texts = materialize(texts.join(suspects, "set_id", "left_semi"), "suspects")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -146,7 +151,8 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent))).cast("int")
     # sizes of similar sets differ by that factor at most, so each pair meets in the band of the larger one or the next
     tile = ["shingle", "band"]
-    placed = (sets.select("set_id", "n", F.explode("first").alias("shingle")).withColumn("band", F.explode(F.array(band, band + 1))))
+    placed = sets.select("set_id", "n", F.explode("first").alias("shingle"))
+    placed = placed.join(shared_shingles(placed).drop("texts"), "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
     shared = (placed.groupBy(*tile).agg(F.count(F.lit(1)).alias("members"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
               .where("a <> b").drop("a", "b"))
     members = materialize(placed.join(shared, tile), "tiles")
