@@ -106,7 +106,7 @@ def run_batch_products(spark: SparkSession, tile_files: DataFrame, point_records
 
 def write_group(tile_files: DataFrame, point_records: DataFrame, tiles: DataFrame, out_root: str, res: float,
                 unit: str) -> DataFrame:
-    """Write the products of the good ones among `tiles`; a status row per tile."""
+    """Write the products of the good ones among `tiles`; a status row per tile, also if a file can't be written."""
     checks = materialize(cat.tile_checks(tile_files, point_records, required_epsg=GRIDDING_EPSG)
                          .join(tiles, "tile_id", "left_semi"), "batch-checks")
     good = checks.filter("ok").select("tile_id")
@@ -115,7 +115,7 @@ def write_group(tile_files: DataFrame, point_records: DataFrame, tiles: DataFram
                         "batch-cells")
     catalog = cat.catalog_files(tile_files)
     crs = cat.tile_crs(tile_files)
-    exports.write_rasters(cells, catalog, crs, out_root, res).count()
+    rasters = materialize(exports.write_rasters(cells, catalog, crs, out_root, res), "written-rasters")
     bands = lc.class_bands(cells, lc.band_index(lc.band_presence(cells)))
-    exports.write_class_maps(bands, catalog, crs, out_root, res).count()
-    return with_cell_counts(checks, cells)
+    maps = materialize(exports.write_class_maps(bands, catalog, crs, out_root, res), "written-maps")
+    return exports.with_write_errors(with_cell_counts(checks, cells), exports.failed_writes(rasters, maps))

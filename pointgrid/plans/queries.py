@@ -23,6 +23,7 @@ from pointgrid.plans import products as PR
 from pointgrid.plans import raster_jobs as RJ
 from pointgrid.sinks import exports as X
 from pointgrid.sources import catalog as cat
+from pointgrid.sources import las
 from pointgrid.sources import points as pts
 from pointgrid.sources import rasters as R
 from pointgrid.sources.tables import Survey
@@ -64,6 +65,16 @@ def point_ingest(spark, root):
     return _ingested(_survey(spark, root))
 
 
+def las_headers(spark, root):
+    """Headers of the raw files of a delivery, or why a file can't be used."""
+    return las.las_headers(_survey(spark, root).las_files)
+
+
+def las_points(spark, root):
+    """Every point record of the raw files that can be used."""
+    return las.las_points(_survey(spark, root).las_files)
+
+
 def repeated_records(spark, root):
     """Records read more than once."""
     return pts.repeated_records(_survey(spark, root).point_records)

@@ -100,6 +100,13 @@ CLASS_CODES = T.StructType([
     T.StructField("is_noise", T.BooleanType()),
 ])
 
+LAS_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS = {
     "tile_files": TILE_FILES,
     "point_records": POINT_RECORDS,
@@ -107,6 +114,7 @@ SCHEMAS = {
     "raster_pixels": RASTER_PIXELS,
     "product_runs": PRODUCT_RUNS,
     "class_codes": CLASS_CODES,
+    "las_files": LAS_FILES,
 }
 
 

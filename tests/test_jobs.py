@@ -63,7 +63,8 @@ def test_write_rasters_reads_back_cell_by_cell(spark, tmp_path):
     root = str(tmp_path / "out")
     manifest = exports.write_rasters(cells, catalog, tile_crs, root, 1.0).toPandas()
     assert len(manifest) == 6
-    expected = manifest.drop(columns="output_path").sort_values(["tile_id", "product"]).reset_index(drop=True)
+    assert manifest.error.isna().all()
+    expected = manifest.drop(columns=["output_path", "error"]).sort_values(["tile_id", "product"]).reset_index(drop=True)
     planned = (exports.raster_manifest(cells, catalog, tile_crs, root, 1.0).toPandas()
                .drop(columns="output_path").sort_values(["tile_id", "product"]).reset_index(drop=True))
     pd.testing.assert_frame_equal(expected, planned, check_dtype=False)
@@ -145,6 +146,24 @@ def test_batch_products_stopped_half_way_redoes_the_rest_only(spark, tmp_path, m
     assert len(set(rest.tile_id) | set(first.tile_id)) == 8
 
 
+@pytest.mark.parametrize("job", ["products", "metrics"])
+def test_an_unwritable_file_fails_its_tile_only(spark, tmp_path, job):
+    from pointgrid.plans import metrics_jobs as MJ
+
+    s = Survey(spark, survey("sf0.001"))
+    good = [t.tile_id for t in MJ.metric_checks(s.tile_files, s.point_records).where("ok").orderBy("tile_id").limit(3).collect()]
+    files = s.tile_files.where(F.col("path").isin(good))
+    out, status = tmp_path / "out", str(tmp_path / "status")
+    suffix = "chm" if job == "products" else "zmax_10m"
+    (out / f"{good[0].rsplit('.', 1)[0]}_{suffix}.tif").mkdir(parents=True)  # a folder stands where the file should go
+    if job == "products":
+        got = B.run_batch_products(spark, files, s.point_records, str(out), status)
+    else:
+        got = MJ.run_batch_metrics(files, s.point_records, str(out), status)
+    got = {r.tile_id: (r.ok, r.error, r.n_cells > 0) for r in got.collect()}
+    assert got == {good[0]: (False, "not_written", False), good[1]: (True, None, True), good[2]: (True, None, True)}
+
+
 def test_a_growing_tile_gives_more_groups_not_larger_ones(spark):
     points = spark.range(0, 5_000_000, 50).select(F.lit("t").alias("tile_id"), F.col("id").alias("point_id"),
                                                   F.lit(1.0).alias("x"), F.lit(1.0).alias("y"))
