@@ -18,9 +18,11 @@ from pointgrid.operators import quality as Q
 from pointgrid.operators import runlog
 from pointgrid.operators import surfaces as S
 from pointgrid.plans import batch as B
+from pointgrid.plans import delivery as DP
 from pointgrid.plans import metrics_jobs as MJ
 from pointgrid.plans import products as PR
 from pointgrid.plans import raster_jobs as RJ
+from pointgrid.session import materialize, scratch_path
 from pointgrid.sinks import exports as X
 from pointgrid.sources import catalog as cat
 from pointgrid.sources import las
@@ -292,17 +294,31 @@ def output_manifest(spark, root):
     return X.output_manifest(cat.catalog_files(_survey(spark, root).tile_files), OUT_ROOT)
 
 
+def _exported(spark, write) -> DataFrame:
+    """The manifest of files that `write` makes in a new scratch folder, with paths as below OUT_ROOT."""
+    folder = scratch_path(spark, "rasters")
+    written = materialize(write(folder), "manifest")
+    return written.drop("error").withColumn(
+        "output_path", F.concat(F.lit(OUT_ROOT), F.substring("output_path", len(folder) + 1, 1 << 30)))
+
+
 def raster_export(spark, root):
-    """Manifest of the float32 product rasters of good tiles."""
+    """Write the float32 product rasters of good tiles and list them."""
     s = _survey(spark, root)
-    return X.raster_manifest(elevation_products(spark, root), cat.catalog_files(s.tile_files),
-                             cat.tile_crs(s.tile_files), OUT_ROOT, PRODUCT_RES)
+    cells, catalog = elevation_products(spark, root), cat.catalog_files(s.tile_files)
+    return _exported(spark, lambda out: X.write_rasters(cells, catalog, cat.tile_crs(s.tile_files), out, PRODUCT_RES))
 
 
 def class_map_export(spark, root):
-    """Manifest of the class band rasters."""
+    """Write the class band rasters and list their bands."""
     s = _survey(spark, root)
-    return X.class_map_manifest(class_bands(spark, root), cat.catalog_files(s.tile_files), OUT_ROOT)
+    bands, catalog = class_bands(spark, root), cat.catalog_files(s.tile_files)
+    return _exported(spark, lambda out: X.write_class_maps(bands, catalog, cat.tile_crs(s.tile_files), out, PRODUCT_RES))
+
+
+def directory_products(spark, root):
+    """Elevation products in Web Mercator of every raw file of a delivery, written as rasters, with a status per file."""
+    return DP.write_delivery_products(_survey(spark, root).las_files, scratch_path(spark, "delivery"), crs.WEB_MERCATOR, PRODUCT_RES)
 
 
 def products_web_mercator(spark, root):
@@ -381,10 +397,24 @@ def metric_layers(spark, root):
     return M.metric_layers(height_metrics(spark, root))
 
 
-def metric_export(spark, root):
-    """Manifest of the per-tile metric rasters."""
+def _write_metrics(spark, root, folder) -> DataFrame:
     s = _survey(spark, root)
-    return X.metric_manifest(metric_layers(spark, root), cat.catalog_files(s.tile_files), OUT_ROOT, METRIC_RES)
+    return X.write_metric_rasters(metric_layers(spark, root), cat.catalog_files(s.tile_files), cat.tile_crs(s.tile_files), folder, METRIC_RES)
+
+
+def metric_export(spark, root):
+    """Write the per-tile metric rasters and list them."""
+    return _exported(spark, lambda out: _write_metrics(spark, root, out))
+
+
+def metric_rasters_written(spark, root):
+    """What the metric rasters hold, read back from the written files."""
+    folder = scratch_path(spark, "rasters")
+    written = materialize(_write_metrics(spark, root, folder), "manifest")
+    named = written.select("tile_id", "metric", F.substring("output_path", len(folder) + 2, 1 << 30).alias("path"))
+    return (named.join(X.written_rasters(spark, folder), "path")
+            .select("tile_id", "metric", F.concat(F.lit(f"{OUT_ROOT}/"), "path").alias("output_path"),
+                    "width", "height", "epsg", "origin_x", "origin_y", "n_valid", "min_value", "max_value", "mean_value", "mean_row", "mean_col"))
 
 
 def batch_metrics(spark, root):
