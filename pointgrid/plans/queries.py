@@ -19,6 +19,7 @@ from pointgrid.operators import runlog
 from pointgrid.operators import surfaces as S
 from pointgrid.plans import batch as B
 from pointgrid.plans import delivery as DP
+from pointgrid.plans import exact_grids as EG
 from pointgrid.plans import metrics_jobs as MJ
 from pointgrid.plans import products as PR
 from pointgrid.plans import raster_jobs as RJ
@@ -33,6 +34,7 @@ from pointgrid.streaming import tiles as ST
 
 GRID_EPSG = 32610
 PRODUCT_RES = 1.0
+FINE_RES = 0.3
 METRIC_RES = 10.0
 OUT_ROOT = "out"
 
@@ -263,6 +265,19 @@ def elevation_products(spark, root):
     return PR.elevation_products(_product_points(_survey(spark, root)), PRODUCT_RES)
 
 
+def elevation_products_fine(spark, root):
+    """The elevation products of good tiles in cells of 0.3 m, with exact edges and distances."""
+    return EG.exact_products(_product_points(_survey(spark, root)), FINE_RES)
+
+
+def own_grid_products(spark, root):
+    """The elevation products of good tiles on grids that start at each layer's own points, also written as rasters."""
+    s = _survey(spark, root)
+    cells = materialize(EG.own_grid_products(_product_points(s), PRODUCT_RES), "own-grid-cells")
+    EG.write_products(cells, cat.catalog_files(s.tile_files), cat.tile_crs(s.tile_files), scratch_path(spark, "rasters"), PRODUCT_RES)
+    return cells.select("tile_id", "cx", "cy", *PR.PRODUCT_COLUMNS)
+
+
 def band_presence(spark, root):
     """Which of classes 1..6 have a non-zero mask cell per tile."""
     return lc.band_presence(lc.with_coverage(elevation_layers(spark, root)))
