@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointgrid.llm.rows import SPACE, bind
+from pointgrid.llm.rows import SPACE, bind, packed, unpacked_with
 from pointgrid.session import materialize
 
 MIN_CHARS = 20
@@ -40,16 +40,15 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("at").alias("_gone")))
     # the written table has a known size, so a short one is sent to all tasks instead of moving the texts
     gone = materialize(gone, "shared-lines")
-    joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(
+    joined = packed(docs, "doc_id", "text", F.xxhash64("text").alias("_text_hash")).join(
         gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
 
     def rest(x: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_gone"))
         return F.array_join(F.transform(left, lambda i: F.get(x, i)), "\n")
 
-    return (joined.withColumns({
+    return unpacked_with(joined, docs.columns, {
         "text": F.when(F.col("_gone").isNull(), F.coalesce("text", F.lit("")))
                  .otherwise(bind(lines, rest)),
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce(F.size("_gone"), F.lit(0)).cast("long")})
-        .drop("_id", "_hash", "_gone", "_text_hash"))

@@ -58,3 +58,9 @@ def packed(docs: DataFrame, *used: str) -> DataFrame:
 
 def unpacked(df: DataFrame) -> DataFrame:
     return df.select("_row.*")
+
+
+def unpacked_with(df: DataFrame, columns: list[str], new: dict[str, Column]) -> DataFrame:
+    """The rows of a packed table, which had `columns`, with the columns `new` added or replaced."""
+    kept = [new[c].alias(c) if c in new else F.col(f"_row.`{c}`").alias(c) for c in columns]
+    return df.select(*kept, *[value.alias(c) for c, value in new.items() if c not in columns])

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointgrid.llm.rows import with_row_numbers
+from pointgrid.llm.rows import packed, unpacked_with, with_row_numbers
 
 ROUNDS = 6
 
@@ -45,14 +45,13 @@ def shard_rows(df: DataFrame, n_shards: int, seed: int = 42, key: str = "doc_id"
     first. Columns named shard or slot are replaced.
     """
     rest = F.xxhash64(*[F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind])  # maps have no hash
-    numbered = with_row_numbers(df.withColumn("_rest", rest), [F.col(key), F.col("_rest")], "_number")
+    rows = packed(df, F.col(f"`{key}`").alias("key"), rest.alias("rest"))
+    numbered = with_row_numbers(rows, [F.col("key"), F.col("rest")], "number")
     n_rows = numbered.count()
 
     @F.pandas_udf("long")
     def place(number: pd.Series) -> pd.Series:
         return pd.Series(permute(number.to_numpy(), n_rows, seed))
 
-    return (numbered.withColumn("_place", place("_number"))
-            .withColumns({"shard": F.pmod("_place", F.lit(n_shards)).cast("int"),
-                          "slot": F.floor(F.col("_place") / n_shards).cast("long")})
-            .drop("_rest", "_number", "_place"))
+    return unpacked_with(numbered.withColumn("place", place("number")), df.columns, {
+        "shard": F.pmod("place", F.lit(n_shards)).cast("int"), "slot": F.floor(F.col("place") / n_shards).cast("long")})
