@@ -17,12 +17,14 @@ search narrows down step by step, and no step loses a link:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointgrid.llm.components import components
@@ -36,25 +38,43 @@ SIGNATURE = 16
 COMMON = 200
 MOST_COMMON = 1 << 20
 
+#: Bytes of the bitmap that marks texts, a power of two.
+SIEVE_BYTES = 1 << 23
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """The sorted hashes of a text's distinct runs of `size` words, A-Z lower-cased, as longs.
+def shingle_sets(texts: Iterable[str | None], size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """For each text the sorted hashes of its distinct runs of `size` words, A-Z lower-cased, as longs.
 
     A text with fewer words gives one hash of all of them; without words, or None, it gives none.
     """
-    words = (text or "").encode(errors="surrogatepass").lower().split()
-    if not words:
+    texts = iter(texts)
+    while some := list(islice(texts, 256)):
+        words = [(t or "").encode(errors="surrogatepass").lower().split() for t in some]
+        each = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
+        runs, at = mix_runs(each, size), 0
+        for w in words:
+            found = runs[at:at + len(w) - size + 1] if len(w) >= size else mix_runs(each[at:at + len(w)], len(w))
+            at += len(w)
+            found = np.sort(found)
+            yield found[np.append(found[:1] == found[:1], found[1:] != found[:-1])]
+
+
+def mix_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of `size` word hashes; none if there are fewer, or if size is 0."""
+    runs = len(words) - size + 1
+    if runs < 1 or not size:
         return np.zeros(0, np.int64)
-    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    size = min(size, len(each))
-    runs = len(each) - size + 1
     mixed = np.full(runs, size, np.uint64)
     for k in range(size):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + each[k:k + runs]
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + words[k:k + runs]
     mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
-    return np.unique((mixed ^ (mixed >> np.uint64(29))).view(np.int64))
+    return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
+
+
+def set_hash(shingles: np.ndarray) -> np.int64:
+    return np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)
 
 
 def first_shingles(shingles: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
@@ -71,17 +91,22 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
+def text_key() -> Column:
+    """Tells the rows of documents apart, but for repeated ones."""
+    return F.xxhash64("doc_id", "text").alias("text_key")
+
+
 def measure_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """A row per document: doc_id, text_hash, n_shingles, set_id (a hash of the set) and its first shingles by hash."""
+    """A row per document: doc_id, text_key, n_shingles, set_id (a hash of the set) and its first shingles by hash."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            sets = [shingle_set(t, size) for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "text_hash": b["text_hash"], "n_shingles": [len(s) for s in sets],
-                                "set_id": [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).view(np.int64) for s in sets],
+            sets = list(shingle_sets(b["text"], size))
+            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "text_key": b["text_key"], "n_shingles": [len(s) for s in sets],
+                                "set_id": [set_hash(s) for s in sets],
                                 "first": [first_shingles(s, percent) for s in sets]})
 
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-            .mapInPandas(measure, "doc_id long, text_hash long, n_shingles long, set_id long, first array<long>"))
+    return (docs.select("doc_id", text_key(), "text")
+            .mapInPandas(measure, "doc_id long, text_key long, n_shingles long, set_id long, first array<long>"))
 
 
 def shared_shingles(first: DataFrame) -> DataFrame:
@@ -89,16 +114,45 @@ def shared_shingles(first: DataFrame) -> DataFrame:
     return materialize(first.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-shingles")
 
 
-def suspect_sets(docs: DataFrame, measured: DataFrame, size: int, percent: int) -> DataFrame:
-    """The sets that share one of their first shingles with another: set_id, n, shingles, bits, first.
+def mark(keys: DataFrame) -> Broadcast:
+    """A bitmap of 8 MB, whatever the number of `keys` (one long column), in which they are marked.
 
-    Here common shingles come last in the order, so `first` holds them only where little else is left.
+    It tells a task which texts it can skip, so that texts needn't be shuffled to be picked. A few
+    others get through; they do no harm.
     """
-    # one text stands for all with its set
-    texts = materialize(measured.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("t"))
-                        .select("set_id", F.col("t.doc_id").alias("_id"), F.col("t.text_hash").alias("_hash")), "distinct-sets")
-    same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    first = measured.join(texts.drop("set_id"), same_text, "left_semi").select("set_id", F.explode("first").alias("shingle"))
+    bit = (F.col(keys.columns[0]).bitwiseAND(F.lit(8 * SIEVE_BYTES - 1)) + 1).alias("bit")
+    rows = (keys.select(bit).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    marks = np.zeros(SIEVE_BYTES, np.uint8)
+    for r in rows:
+        marks[(r["part"] - 1) * len(r["bits"]):r["part"] * len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(marks)
+
+
+def sets_of_marked(docs: DataFrame, marks: Broadcast, size: int, describe: Callable[[list[np.ndarray]], dict], columns: str) -> DataFrame:
+    """set_id and what `describe` makes of the shingle sets of the marked texts."""
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            bit = b["text_key"].to_numpy() & (8 * SIEVE_BYTES - 1)
+            sets = list(shingle_sets(b["text"][(marks.value[bit >> 3] >> (bit & 7) & 1).astype(bool)], size))
+            if sets:
+                yield pd.DataFrame({"set_id": [set_hash(s) for s in sets], **describe(sets)})
+
+    return docs.select(text_key(), "text").mapInPandas(pick, f"set_id long, {columns}")
+
+
+def shared_shingles(first: DataFrame) -> DataFrame:
+    """(shingle, texts) for the shingles in more than one row of `first` (set_id, shingle, any more), each set once."""
+    return materialize(first.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-shingles")
+
+
+def suspect_sets(docs: DataFrame, measured: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The sets that share one of their first shingles with another: set_id, n, bits, first.
+
+    texts: (set_id, text_key) with one text for each set. Here common shingles come last in the
+    order, so `first` holds them only where little else is left.
+    """
+    first = measured.join(texts.select("text_key"), "text_key", "left_semi").select("set_id", F.explode("first").alias("shingle"))
     counts = shared_shingles(first)
     total = counts.agg(F.sum("texts")).first()[0] or 0
     # at most total / bound shingles can be that frequent
@@ -106,22 +160,19 @@ def suspect_sets(docs: DataFrame, measured: DataFrame, size: int, percent: int)
     common = docs.sparkSession.sparkContext.broadcast(
         np.sort(counts.where(F.col("texts") >= bound).select("shingle").toPandas()["shingle"].to_numpy(np.int64)))
     suspects = first.join(counts, "shingle", "left_semi").select("set_id").distinct()
-    texts = materialize(texts.join(suspects, "set_id", "left_semi"), "suspects")
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            sets = [shingle_set(t, size) for t in b["text"]]
-            yield pd.DataFrame({"set_id": [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).view(np.int64) for s in sets],
-                                "n": [len(s) for s in sets], "shingles": sets, "bits": [signature(s) for s in sets],
-                                "first": [first_shingles(s, percent, common.value) for s in sets]})
+    def describe(sets: list[np.ndarray]) -> dict:
+        return {"n": [len(s) for s in sets], "bits": [signature(s) for s in sets], "first": [first_shingles(s, percent, common.value) for s in sets]}
+
+    marks = mark(texts.join(suspects, "set_id", "left_semi").select("text_key"))
+    return sets_of_marked(docs, marks, size, describe, "n long, bits array<long>, first array<long>")
 
-    chosen = docs.select("doc_id", "text").join(
-        texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
-    return chosen.select("text").mapInPandas(describe, "set_id long, n long, shingles array<long>, bits array<long>, first array<long>")
 
+def similar(pairs: DataFrame, sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of set_ids whose sets are similar enough.
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of set_ids whose sets are similar enough."""
+    shingles_of: gives (set_id, shingles) for a table of set_ids.
+    """
     bits = sets.select("set_id", "n", *[F.get("bits", F.lit(k)).alias(f"w{k}") for k in range(SIGNATURE)])
     left = bits.select(*[F.col(c).alias(f"a_{c}") for c in bits.columns])
     right = bits.select(*[F.col(c).alias(f"b_{c}") for c in bits.columns])
@@ -129,10 +180,10 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     total = F.col("a_n") + F.col("b_n")
     # of `total` shingles in both sets, `common` are in each: common / (total - common) >= percent / 100
     needed = F.ceil(percent * total / (100 + percent))
-    passed = (pairs.join(left, F.col("a") == F.col("a_set_id")).join(right, F.col("b") == F.col("b_set_id"))
-              .where(F.floor((total - differing) / 2) >= needed).select("a", "b"))
-    arrays = sets.select("set_id", "shingles")
-    both = (materialize(passed, "bitmap-pairs").join(arrays.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+    passed = materialize(pairs.join(left, F.col("a") == F.col("a_set_id")).join(right, F.col("b") == F.col("b_set_id"))
+              .where(F.floor((total - differing) / 2) >= needed).select("a", "b"), "bitmap-pairs")
+    arrays = shingles_of(passed.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
+    both = (passed.join(arrays.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(arrays.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
 
     def intersect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,7 +197,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInPandas(intersect, "a long, b long")
 
 
-def link_sets(sets: DataFrame, percent: int) -> DataFrame:
+def link_sets(sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, root) for each set with a similar one; root is the same for all that are linked, also over others."""
     band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent))).cast("int")
     # sizes of similar sets differ by that factor at most, so each pair meets in the band of the larger one or the next
@@ -162,7 +213,7 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     rays = members.join(centres, tile).where("centre <> set_id").select(
         F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
     rays = materialize(rays, "rays")
-    links = materialize(similar(rays, sets, percent), "links")
+    links = materialize(similar(rays, sets, shingles_of, percent), "links")
     groups = components(links).withColumnRenamed("node", "set_id")
     grouped = materialize(members.join(groups, "set_id", "left").select(*tile, "set_id", "n", F.coalesce("root", "set_id").alias("root")), "tiles")
     discard(members)
@@ -175,7 +226,7 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     pairs = (one.join(other, tile).where("x_root <> y_root and (y_root = largest or x < y)")
              .where((100 * F.least("x_n", "y_n") >= percent * F.greatest("x_n", "y_n")))
              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(rays, ["a", "b"], "left_anti"))
-    more = materialize(similar(materialize(pairs, "pairs"), sets, percent), "links")
+    more = materialize(similar(materialize(pairs, "pairs"), sets, shingles_of, percent), "links")
     return components(links.unionByName(more))
 
 
@@ -187,8 +238,16 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     may be null; it never is a component_id unless all ids of the component are null.
     """
     measured = materialize(measure_sets(docs, size, percent), "shingle-sets")
-    sets = materialize(suspect_sets(docs, measured.where("n_shingles > 0"), size, percent), "suspect-sets")
-    roots = link_sets(sets, percent).withColumnRenamed("node", "_set")
+    worded = measured.where("n_shingles > 0")
+    texts = materialize(worded.groupBy("set_id").agg(F.min("text_key").alias("text_key")), "distinct-sets")
+    sets = materialize(suspect_sets(docs, worded, texts, size, percent), "suspect-sets")
+
+    def shingles_of(ids: DataFrame) -> DataFrame:
+        marks = mark(texts.join(ids, "set_id", "left_semi").select("text_key"))
+        return materialize(sets_of_marked(docs, marks, size, lambda found: {"shingles": found}, "shingles array<long>")
+                           .dropDuplicates(["set_id"]), "shingles")
+
+    roots = link_sets(sets, shingles_of, percent).withColumnRenamed("node", "_set")
     rooted = materialize(measured.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("_set"), "left")
                          .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")), "rooted")
     least = rooted.where("n_shingles > 0").groupBy(F.col("root").alias("_root")).agg(F.min("doc_id").alias("least"))
