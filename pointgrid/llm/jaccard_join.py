@@ -9,7 +9,7 @@ search narrows down step by step, and no step loses a link:
    everybody quotes doesn't bring its readers together.
 3. Sets meet in tiles: those with one of these shingles in common whose sizes lie in one band or in
    neighbouring bands.
-4. Every set is first compared with one central member of its tile. That settles the large groups
+4. Every set is first compared with the most central member of its tiles. That settles the large groups
    of copies, so that only pairs of tile members which aren't linked yet, even over others, remain.
 5. A pair is compared by bitmaps: each shingle flips one bit, so the bits that differ are at most
    as many as the shingles that differ. What passes is decided by intersecting the sorted sets.
@@ -209,9 +209,9 @@ def link_sets(sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], pe
     members = materialize(placed.join(shared, tile), "tiles")
     # what copies have in common is mostly from their original: it has the most company in its tiles
     company = members.groupBy("set_id").agg((F.sum("members") / F.max("n")).alias("company"))
-    centres = members.join(company, "set_id").groupBy(*tile).agg(F.max_by("set_id", F.struct("company", "set_id")).alias("centre"))
-    rays = members.join(centres, tile).where("centre <> set_id").select(
-        F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
+    centres = members.join(company, "set_id").groupBy(*tile).agg(F.max(F.struct("company", "set_id")).alias("centre"))
+    rays = (members.join(centres, tile).where("centre.set_id <> set_id").groupBy("set_id").agg(F.max("centre").alias("centre"))
+            .select(F.least("centre.set_id", "set_id").alias("a"), F.greatest("centre.set_id", "set_id").alias("b")).distinct())
     rays = materialize(rays, "rays")
     links = materialize(similar(rays, sets, shingles_of, percent), "links")
     groups = components(links).withColumnRenamed("node", "set_id")
