@@ -244,8 +244,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     def shingles_of(ids: DataFrame) -> DataFrame:
         marks = mark(texts.join(ids, "set_id", "left_semi").select("text_key"))
-        return materialize(sets_of_marked(docs, marks, size, lambda found: {"shingles": found}, "shingles array<long>")
-                           .dropDuplicates(["set_id"]), "shingles")
+        return materialize(sets_of_marked(docs, marks, size, lambda found: {"shingles": found}, "shingles array<long>"), "shingles")
 
     roots = link_sets(sets, shingles_of, percent).withColumnRenamed("node", "_set")
     rooted = materialize(measured.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("_set"), "left")
