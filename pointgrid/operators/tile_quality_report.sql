@@ -22,8 +22,8 @@ WITH c AS (
   SELECT c.path AS tile_id, c.*, coalesce(ct.n, 0) AS n_points, ct.n_repeated, ct.noise, ct.unknown,
          ct.withheld AS n_wh, b.x0, b.x1, b.y0, b.y1, b.z0, b.z1,
          coalesce(c.epsg, TRY_CAST(regexp_extract(c.crs_wkt, '(?s).*ID\["EPSG",\s*(\d+)\s*\]', 1) AS INTEGER)) AS src,
-         375 + (CASE c.point_format WHEN 0 THEN 20 WHEN 1 THEN 28 WHEN 2 THEN 26 WHEN 3 THEN 34
-                                    WHEN 6 THEN 30 WHEN 7 THEN 36 WHEN 8 THEN 38 END) * c.point_count
+         (375 + (CASE c.point_format WHEN 0 THEN 20 WHEN 1 THEN 28 WHEN 2 THEN 26 WHEN 3 THEN 34
+                                    WHEN 6 THEN 30 WHEN 7 THEN 36 WHEN 8 THEN 38 END) * c.point_count)
                / (CASE WHEN lower(regexp_extract(c.path, '\.([^.]*)$', 1)) = 'laz' THEN 10.0 ELSE 1.0 END) AS need,
          EXISTS (SELECT 1 FROM point_records g WHERE g.tile_path = c.path AND g.classification = 2) AS has_ground
   FROM c LEFT JOIN content ct ON ct.tile_path = c.path LEFT JOIN b ON b.tile_path = c.path

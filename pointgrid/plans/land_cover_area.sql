@@ -54,8 +54,8 @@ WITH h AS (
   SELECT c.path AS tile_id, c.file_signature, c.size_bytes,
          coalesce(s.n_points, 0) AS n, coalesce(s.has_ground, false) AS g,
          coalesce(c.epsg, TRY_CAST(regexp_extract(c.crs_wkt, '(?s).*ID\["EPSG",\s*(\d+)\s*\]', 1) AS INTEGER)) AS src,
-         375 + (CASE c.point_format WHEN 0 THEN 20 WHEN 1 THEN 28 WHEN 2 THEN 26 WHEN 3 THEN 34
-                                    WHEN 6 THEN 30 WHEN 7 THEN 36 WHEN 8 THEN 38 END) * c.point_count
+         (375 + (CASE c.point_format WHEN 0 THEN 20 WHEN 1 THEN 28 WHEN 2 THEN 26 WHEN 3 THEN 34
+                                    WHEN 6 THEN 30 WHEN 7 THEN 36 WHEN 8 THEN 38 END) * c.point_count)
                / (CASE WHEN lower(regexp_extract(c.path, '\.([^.]*)$', 1)) = 'laz' THEN 10.0 ELSE 1.0 END) AS need
   FROM c LEFT JOIN s ON s.tile_path = c.path
 ), good AS (

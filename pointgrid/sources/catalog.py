@@ -64,11 +64,10 @@ def record_bytes(point_format):
 def is_truncated(cat: DataFrame | None = None):
     """A file is truncated when it is smaller than its header plus its declared records.
 
-    Compressed (.laz) files are assumed to store a tenth of the raw record bytes.
+    A compressed (.laz) file may be as small as a tenth of that.
     """
-    raw = F.col("point_count") * record_bytes(F.col("point_format"))
-    needed = F.lit(codes.LAS_HEADER_BYTES) + F.when(
-        F.col("suffix") == "laz", raw / F.lit(codes.LAZ_COMPRESSION)).otherwise(raw)
+    whole = F.lit(codes.LAS_HEADER_BYTES) + F.col("point_count") * record_bytes(F.col("point_format"))
+    needed = F.when(F.col("suffix") == "laz", whole / F.lit(codes.LAZ_COMPRESSION)).otherwise(whole)
     return F.coalesce(F.col("size_bytes") < needed, F.lit(False))
 
 
