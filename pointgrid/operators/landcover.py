@@ -76,7 +76,7 @@ def land_cover(layers: DataFrame, keys=("tile_id", "cx", "cy"), tolerance: float
 
 
 def fill_nearest(layers: DataFrame, by=("tile_id",), x="cx", y="cy", only_covered: bool = False,
-                 start_block: int = 4) -> DataFrame:
+                 block: int = 8) -> DataFrame:
     """Every cell with its raw terrain, or the terrain of the nearest cell that has one.
 
     Returns keys, filled and d2 (0 for cells with their own terrain, null without donor).
@@ -88,14 +88,14 @@ def fill_nearest(layers: DataFrame, by=("tile_id",), x="cx", y="cy", only_covere
     # result back; written once, the layers are computed once.
     ensure_checkpoint_dir(layers.sparkSession)
     base = materialize(layers.select(*cell, "dtm", *(["coverage"] if only_covered else [])), "fill-layers")
-    found = gap_values(base, by, x, y, only_covered, start_block)
+    found = gap_values(base, by, x, y, only_covered, block)
     return (base.select(*cell, "dtm")
             .join(found, cell, "left")
             .select(*cell, *filled_columns()))
 
 
 def gap_values(layers: DataFrame, by=("tile_id",), x="cx", y="cy", only_covered: bool = False,
-               start_block: int = 4) -> DataFrame:
+               block: int = 8) -> DataFrame:
     """For the gap cells only (no raw terrain): keys, x, y, the nearest donor's value and d2.
 
     Gaps of groups without any donor give no row. Joining this to the layer table once,
@@ -106,7 +106,7 @@ def gap_values(layers: DataFrame, by=("tile_id",), x="cx", y="cy", only_covered:
     gaps = layers.filter(F.col("dtm").isNull())
     if only_covered:
         gaps = gaps.filter(F.col("coverage") != 0)
-    return nearest_fill(gaps.select(*cell), donors, keys=by, x=x, y=y, start_block=start_block)
+    return nearest_fill(gaps.select(*cell), donors, keys=by, x=x, y=y, block=block)
 
 
 def filled_columns():

@@ -1,29 +1,41 @@
-"""Exact nearest-neighbour search with no distance limit, as block equi-joins.
+"""Exact nearest-neighbour search with no distance limit, as equi-joins on blocks.
 
 Filling a terrain gap from the nearest valued cell "at any distance", or falling back to
-the nearest ground point of a tile, has no natural join key. We search in rounds of
-growing block size B (in coordinate units):
+the nearest ground point of a tile, has no natural join key.
 
-1. Targets and donors are bucketed into B x B blocks; each target meets the donors of its
-   own and the eight surrounding blocks through an equi-join on the block key.
-2. Anything outside those nine blocks is more than B away, so the best donor found is
-   exact (ties included) when its squared distance is at most B^2; those targets settle.
-3. The rest go to the next round with B doubled. Groups with no donor at all are dropped
-   before the loop, so it always ends.
+Near donors are found in three rounds of growing block width. A target meets the donors of its
+own and the eight surrounding blocks. Whatever is outside them is more than a width away, so the
+best one met is exact, ties included, when it is no farther than that.
+
+For the other targets, in wide gaps, whole blocks of targets look for whole blocks of donors:
+
+1. Targets and donors are bucketed into square blocks, each with the bounding box of its
+   rows. Coarser levels merge 4 x 4 blocks, up to a level at which every group fits into
+   neighbouring blocks.
+2. From the coarsest level down, each block of targets keeps the donor blocks that could hold
+   a nearest donor: those whose box is no farther than the farthest point of the best one.
+3. Donors of the blocks left meet a block of targets as a whole. A donor goes if another one
+   is nearer to all four corners of the targets' box: it is then nearer to all of the box.
+4. Each target compares the donors that its block kept, ties included.
+
+How many donors a block keeps depends on its own width, not on its distance from them: of a
+long straight shore, only the stretch opposite the block. So a cell compares no more donors
+as the gap around it widens.
 
 On integer grids, donors are first reduced to valued cells with at least one 4-neighbour
 that is not valued: an interior donor can never be nearest, because the neighbour one
 step towards the target is strictly closer.
 
-Each round writes one table (every remaining target with its best candidate and whether
-it settled) to the session's checkpoint folder. That cuts the lineage, lets a lost
-executor be replaced without recomputing earlier rounds, and gives the next round its
-targets without another join. The pairs per target are bounded by the donors of 9 blocks.
+Each round writes its result to the session's checkpoint folder. That cuts the lineage and
+lets a lost executor be replaced without computing earlier rounds again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointgrid.session import materialize
@@ -57,97 +69,131 @@ def boundary_donors(donors: DataFrame, keys=("tile_id",), x="cx", y="cy") -> Dat
     return cells.filter((F.col("_self") == 1) & (F.col("_nb") < 4)).select(*k, x, y, *payload)
 
 
-# Packed ordering keys stay below 2**63 while 128 * B**4 does, i.e. for blocks up to 8192.
-MAX_PACKED_BLOCK = 8192
+def boxes(rows: DataFrame, k: list, side: str, level: int) -> DataFrame:
+    """Blocks of `level` with the bounding box of their rows, and the numbers of the blocks they merge into."""
+    u, v = [F.shiftright(f"{side}{c}", 2 * level).alias(f"{side}{c}") for c in "uv"]
+    boxes = rows.groupBy(*k, u, v).agg(*[f(f"{side}{c}{i}").alias(f"{side}{c}{i}")
+                                         for c in "xy" for i, f in enumerate((F.min, F.max))])
+    return boxes.select("*", *[F.shiftright(f"{side}{c}", 2).alias(f"{side}{c}_up") for c in "uv"])
+
+
+def _gap(c: str, far: bool):
+    """Least, or greatest, distance along one axis between the boxes of a pair of blocks."""
+    t0, t1, d0, d1 = (F.col(f"_t{c}0"), F.col(f"_t{c}1"), F.col(f"_d{c}0"), F.col(f"_d{c}1"))
+    return F.greatest(d1 - t0, t1 - d0) if far else F.greatest(d0 - t1, t0 - d1, F.lit(0))
+
+
+def block_pairs(t: DataFrame, d: DataFrame, k: list) -> DataFrame:
+    """For each block of targets (with its box), the donor blocks that may hold a nearest donor of one of them."""
+    spans = (t.select(*k, F.col("_tu").alias("u"), F.col("_tv").alias("v"))
+             .unionByName(d.select(*k, F.col("_du").alias("u"), F.col("_dv").alias("v")))
+             .groupBy(*k).agg(F.greatest(F.max("u") - F.min("u"), F.max("v") - F.min("v")).alias("n")))
+    top = ((spans.agg(F.max("n")).first()[0] or 0).bit_length() + 1) // 2
+    block = [*k, "_tu", "_tv"]
+    pairs = (boxes(t, k, "_t", top).select("*", F.inline(_offsets(BLOCKS9)))
+             .select(*block, *[f"_t{c}{i}" for c in "xy" for i in (0, 1)],
+                     (F.col("_tu") + F.col("_ox")).alias("_du"), (F.col("_tv") + F.col("_oy")).alias("_dv"))
+             .join(boxes(d, k, "_d", top).select(*k, "_du", "_dv"), [*k, "_du", "_dv"]))
+    for level in reversed(range(top)):
+        up = pairs.select(*k, *[F.col(c).alias(f"{c}_up") for c in ("_tu", "_tv", "_du", "_dv")])
+        pairs = (up.join(boxes(t, k, "_t", level), [*k, "_tu_up", "_tv_up"])
+                 .join(boxes(d, k, "_d", level), [*k, "_du_up", "_dv_up"])
+                 .withColumn("_least", _gap("x", False) * _gap("x", False) + _gap("y", False) * _gap("y", False))
+                 .withColumn("_most", _gap("x", True) * _gap("x", True) + _gap("y", True) * _gap("y", True))
+                 .withColumn("_bound", F.min("_most").over(Window.partitionBy(*block)))
+                 .filter(F.col("_least") <= F.col("_bound")))
+    return pairs.select(*block, "_du", "_dv", *[f"_t{c}{i}" for c in "xy" for i in (0, 1)])
+
+
+def rivals(pairs: DataFrame, donors: DataFrame, k: list) -> DataFrame:
+    """The donors that are nearest to some place in a block's box, and few others.
+
+    Whatever is nearer to a donor than to another one lies in a half-plane, so it holds for
+    the box if it holds for the four corners. The rivals tried are the nearest donors of the corners.
+    """
+    corners = [(f"_tx{i}", f"_ty{j}") for i in (0, 1) for j in (0, 1)]
+
+    def d2(corner, x, y):
+        return (F.col(corner[0]) - x) * (F.col(corner[0]) - x) + (F.col(corner[1]) - y) * (F.col(corner[1]) - y)
+
+    block = Window.partitionBy(*k, "_tu", "_tv")
+    near = pairs.join(donors, [*k, "_du", "_dv"])
+    near = near.select("*", *[F.min(F.struct(d2(c, F.col("_dx"), F.col("_dy")).alias("d2"), F.col("_dx").alias("x"),
+                                             F.col("_dy").alias("y"))).over(block).alias(f"_best{i}")
+                              for i, c in enumerate(corners)])
+    # The margin keeps donors that only rounding makes farther.
+    beaten = [reduce(and_, [d2(c, F.col(f"_best{i}.x"), F.col(f"_best{i}.y"))
+                            < d2(c, F.col("_dx"), F.col("_dy")) * F.lit(1 - 1e-12) for c in corners])
+              for i in range(len(corners))]
+    return near.filter(~reduce(or_, beaten)).select(*k, "_tu", "_tv", *[c for c in donors.columns if c not in (*k, "_du", "_dv")])
+
+
+def first_donor(met: DataFrame, target: list, xy: tuple, order: list, payload: list, integer_grid: bool) -> DataFrame:
+    """The nearest of the donors that each target met: target columns, payload and d2 (null if it met none)."""
+    ox, oy = F.col("_dx") - F.col(xy[0]), F.col("_dy") - F.col(xy[1])
+    met = met.withColumn("_d2", ox * ox + oy * oy)
+    if integer_grid:
+        rank = F.col("_d2") * F.lit(1 << 22) + (oy + F.lit(1 << 20)) * F.lit(2) + (ox > 0).cast("long")
+        best = met.withColumn("_rank", rank).groupBy(*target).agg(
+            F.min("_rank").alias("_rank"), *[F.min_by(f"_p_{c}", "_rank").alias(c) for c in payload])
+        return best.select(*target, *payload, F.shiftright("_rank", 22).alias("d2"))
+    first = F.when(F.col("_d2").isNotNull(), F.struct("_d2", *[f"_o_{c}" for c in order], *[f"_p_{c}" for c in payload]))
+    return (met.groupBy(*target).agg(F.min(first).alias("_first"))
+            .select(*target, *[F.col(f"_first._p_{c}").alias(c) for c in payload], F.col("_first._d2").alias("d2")))
 
 
 def nearest_search(targets: DataFrame, donors: DataFrame, keys=("tile_id",), target_id=("cx", "cy"),
                    target_xy=("cx", "cy"), donor_xy=("dx", "dy"), order=(), payload=("value",),
-                   start_block: float = 8.0, max_rounds: int = 60, integer_grid: bool = False) -> DataFrame:
+                   block: float = 8.0, integer_grid: bool = False) -> DataFrame:
     """Nearest donor of the same group for every target.
 
     targets: keys + target_id + target_xy columns; donors: keys + donor_xy + order + payload.
     Ties on distance go to the smallest `order` tuple. Returns keys + target_id + payload +
-    d2 for every target whose group has a donor.
+    d2 for every target whose group has a donor. `block` is the width of the blocks that search
+    as a whole; donors up to twice as far are found before that.
 
-    With integer_grid (integer coordinates, ties broken by the lowest donor y, then x),
-    the ordering (d2, dy, dx) relative to the target is packed into one bounded long so
-    the best candidate is a plain hash-aggregated min_by rather than a sort-based
-    minimum over structs.
+    With integer_grid (integer coordinates, ties broken by the lowest donor y, then x), the
+    order is packed into one long, so that the best donor is a hash-aggregated min_by rather
+    than a sort-based minimum over structs. It has room for distances below 2^20 cells along
+    each axis; a longer one overflows and stops the job instead of giving a wrong cell.
     """
-    spark = targets.sparkSession
-    k = list(keys)
-    tid = list(target_id)
-    tx, ty = target_xy
-    dx, dy = donor_xy
-    tcols = list(dict.fromkeys(k + tid + [tx, ty]))
-    dcols = list(dict.fromkeys(k + [dx, dy] + list(order) + list(payload)))
-    out_schema = targets.select(*k, *tid).schema
-    for c in payload:
-        out_schema = out_schema.add(c, donors.schema[c].dataType)
-    empty = spark.createDataFrame([], out_schema.add("d2", "double"))
-
-    remaining = materialize(targets.select(*tcols), "nearest-targets")
-    if remaining.isEmpty():
-        return empty
-    d = donors.select(*[F.col(c).alias(f"_d_{c}") if c not in k else F.col(c) for c in dcols])
-    if k:
-        # Only donors of groups that have targets take part.
-        d = d.join(remaining.select(*k).distinct(), k, "left_semi")
-    d = materialize(d, "nearest-donors")
-    if k:
-        remaining = remaining.join(d.select(*k).distinct(), k, "left_semi")
-    elif d.isEmpty():
-        return empty
-    rx, ry = f"_d_{dx}", f"_d_{dy}"
-    ordering = ["_d2"] + [f"_d_{c}" for c in order] + [f"_d_{c}" for c in payload]
-    settled = []
-    b = float(start_block)
-    for _ in range(max_rounds):
-        t9 = (remaining
-              .withColumn("_bx", F.floor(F.col(tx) / F.lit(b)).cast("long"))
-              .withColumn("_by", F.floor(F.col(ty) / F.lit(b)).cast("long"))
-              .select("*", F.inline(_offsets(BLOCKS9)))
-              .select(*tcols, (F.col("_bx") + F.col("_ox")).alias("_bx"),
-                      (F.col("_by") + F.col("_oy")).alias("_by")))
-        db = (d.withColumn("_bx", F.floor(F.col(rx) / F.lit(b)).cast("long"))
-              .withColumn("_by", F.floor(F.col(ry) / F.lit(b)).cast("long")))
-        ddx = F.col(tx) - F.col(rx)
-        ddy = F.col(ty) - F.col(ry)
-        pairs = t9.join(db, k + ["_bx", "_by"], "left").withColumn("_d2", ddx * ddx + ddy * ddy)
-        if integer_grid and b <= MAX_PACKED_BLOCK:
-            span = int(4 * b + 1)
-            off = int(2 * b)
-            key = ((F.col("_d2") * F.lit(span) + (F.col(ry) - F.col(ty) + F.lit(off))) * F.lit(span)
-                   + (F.col(rx) - F.col(tx) + F.lit(off)))
-            best = (pairs.withColumn("_key", key)
-                    .groupBy(*tcols)
-                    .agg(F.min("_key").alias("_key"),
-                         *[F.min_by(F.col(f"_d_{c}"), F.col("_key")).alias(f"_d_{c}") for c in payload])
-                    .withColumn("_d2", F.floor(F.col("_key") / F.lit(span * span)).cast("long"))
-                    .withColumn("_b", F.struct("_d2", *[f"_d_{c}" for c in payload]))
-                    .drop("_key", "_d2", *[f"_d_{c}" for c in payload]))
-        else:
-            pairs = pairs.withColumn("_cand", F.when(F.col("_d2").isNotNull(), F.struct(*ordering)))
-            best = pairs.groupBy(*tcols).agg(F.min("_cand").alias("_b"))
-        best = best.withColumn("_ok", F.coalesce(F.col("_b._d2") <= F.lit(b * b), F.lit(False)))
-        rnd = materialize(best, "nearest-round")
-        settled.append(rnd.filter("_ok").select(
-            *k, *tid, *[F.col(f"_b._d_{c}").alias(c) for c in payload], F.col("_b._d2").alias("d2")))
-        remaining = rnd.filter(~F.col("_ok")).select(*tcols)
-        if remaining.isEmpty():
-            break
-        b *= 2
-    else:
-        raise RuntimeError("nearest search did not converge")
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
-    return out
+    k, (tx, ty), (dx, dy) = list(keys), target_xy, donor_xy
+    target = list(dict.fromkeys([*k, *target_id, tx, ty]))
+    out = [*k, *target_id, *payload, "d2"]
+
+    def numbered(side, x, y, width):
+        return [F.floor(F.col(c) / F.lit(float(width))).cast("long").alias(f"{side}{n}") for n, c in (("u", x), ("v", y))]
+
+    def first(met):
+        return first_donor(met, target, target_xy, list(order), list(payload), integer_grid)
+
+    d = materialize(donors.select(*k, F.col(dx).alias("_dx"), F.col(dy).alias("_dy"),
+                                  *[F.col(c).alias(f"_o_{c}") for c in order],
+                                  *[F.col(c).alias(f"_p_{c}") for c in payload]), "nearest-donors")
+    left, found = targets.select(*target), []
+    for width in (block / 2, block, 2 * block):
+        around = (left.select("*", *numbered("_t", tx, ty, width)).select("*", F.inline(_offsets(BLOCKS9)))
+                  .select(*target, (F.col("_tu") + F.col("_ox")).alias("_du"), (F.col("_tv") + F.col("_oy")).alias("_dv")))
+        met = around.join(d.select("*", *numbered("_d", "_dx", "_dy", width)), [*k, "_du", "_dv"], "left")
+        best = materialize(first(met), "nearest-round")
+        settled = F.coalesce(F.col("d2") <= F.lit(float(width) ** 2), F.lit(False))
+        found.append(best.filter(settled).select(*out))
+        left = best.filter(~settled).select(*target)
+        if left.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+
+    def blocks(rows, side, x, y):
+        own = [F.col(c).alias(f"{side}{n}{i}") for n, c in (("x", x), ("y", y)) for i in (0, 1)]
+        return materialize(boxes(rows.select(*k, f"{side}u", f"{side}v", *own), k, side, 0), "nearest-blocks")
+
+    t, d = left.select("*", *numbered("_t", tx, ty, block)), d.select("*", *numbered("_d", "_dx", "_dy", block))
+    kept = rivals(block_pairs(blocks(t, "_t", tx, ty), blocks(d, "_d", "_dx", "_dy"), k), d, k)
+    far = materialize(first(t.join(kept, [*k, "_tu", "_tv"])), "nearest-far")
+    return reduce(DataFrame.unionByName, [*found, far.select(*out)])
 
 
 def nearest_fill(targets: DataFrame, donors: DataFrame, keys=("tile_id",), x: str = "cx", y: str = "cy",
-                 value: str = "value", start_block: int = 4) -> DataFrame:
+                 value: str = "value", block: int = 8) -> DataFrame:
     """For each target grid cell, the value of the nearest donor cell of the same group.
 
     targets: keys + (x, y); donors: keys + (x, y, value). Distance is squared Euclidean in
@@ -159,5 +205,5 @@ def nearest_fill(targets: DataFrame, donors: DataFrame, keys=("tile_id",), x: st
     d = d.select(*k, F.col(x).alias("_nx"), F.col(y).alias("_ny"), value)
     found = nearest_search(targets.select(*k, x, y), d, keys=keys, target_id=(x, y), target_xy=(x, y),
                            donor_xy=("_nx", "_ny"), order=("_ny", "_nx"), payload=(value,),
-                           start_block=start_block, integer_grid=True)
-    return found.withColumn("d2", F.col("d2").cast("long"))
+                           block=block, integer_grid=True)
+    return found

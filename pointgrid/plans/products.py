@@ -8,7 +8,7 @@ Plan shape per survey (by tile, or one seamless grid with by=()):
       -> one aggregation for all twelve layers   [shuffle 2: partial cell rows]
       -> dense grid of the ground extent (union, same aggregation)
       -> checkpoint -> projections (masks, coverage, land cover)
-      -> block-doubling gap fill                 [small shuffles per round]
+      -> gap fill by blocks                      [small shuffles per level]
       -> join fill back, canopy height
 
 No intermediate rasters are written and the points are read once.
@@ -78,16 +78,15 @@ def elevation_layers(points: DataFrame, res: float = 1.0, radius_factor: float =
     return agg.filter(F.col("_in") == 1).select(*k, "cx", "cy", *LAYER_TABLE_COLUMNS)
 
 
-def product_cells(layers: DataFrame, by=("tile_id",), start_block: int = 4) -> DataFrame:
+def product_cells(layers: DataFrame, by=("tile_id",), block: int = 8) -> DataFrame:
     """Layers plus masks, coverage, filled and masked terrain, canopy height and land cover.
 
-    The layer table is checkpointed first: the gap fill reads it several times across its
-    rounds, and the checkpoint keeps those reads from recomputing the gridding.
+    The layer table is checkpointed first: the gap fill reads it several times, and the checkpoint keeps those reads from recomputing the gridding.
     """
     ensure_checkpoint_dir(layers.sparkSession)
     keys = list(by) + ["cx", "cy"]
     cov = materialize(lc.with_coverage(layers), "layers")
-    found = lc.gap_values(cov, by=by, only_covered=True, start_block=start_block)
+    found = lc.gap_values(cov, by=by, only_covered=True, block=block)
     filled = F.coalesce(F.col("dtm"), F.col("value"))
     return (cov.join(found.select(*keys, "value"), keys, "left")
             .withColumn("dtm_filled", F.when(F.col("coverage") != 0, filled))
@@ -138,7 +137,7 @@ def survey_surface_model(points: DataFrame, res: float = 1.0,
 
 
 def survey_terrain_cells(points: DataFrame, res: float = 1.0, radius_factor: float = DEFAULT_RADIUS_FACTOR,
-                         start_block: int = 4) -> DataFrame:
+                         block: int = 8) -> DataFrame:
     """Survey grid of cells with a surface: layers, coverage and gap-filled masked terrain.
 
     Gaps are filled from the nearest survey cell with raw terrain, whichever tile gave it.
@@ -147,7 +146,7 @@ def survey_terrain_cells(points: DataFrame, res: float = 1.0, radius_factor: flo
     r = reach(points, res, radius_factor, keep=("tile_id", "point_id", "z", "classification"))
     layers = layer_aggregates(r, by=(), layers=codes.ALL_LAYERS).filter(F.col("dsm").isNotNull())
     cov = materialize(lc.with_coverage(layers), "layers")
-    found = lc.gap_values(cov, by=(), only_covered=True, start_block=start_block)
+    found = lc.gap_values(cov, by=(), only_covered=True, block=block)
     return (cov.join(found.select("cx", "cy", "value"), ["cx", "cy"], "left")
             .withColumn("dtm_filled", F.when(F.col("coverage") != 0, F.coalesce(F.col("dtm"), F.col("value"))))
             .drop("value"))

@@ -14,12 +14,12 @@ from pointgrid.session import ensure_checkpoint_dir, materialize
 from pointgrid.sources import rasters as R
 
 
-def fill_and_classify_cells(layer_rasters: DataFrame, raster_pixels: DataFrame, start_block: int = 4) -> DataFrame:
+def fill_and_classify_cells(layer_rasters: DataFrame, raster_pixels: DataFrame, block: int = 8) -> DataFrame:
     """Per terrain pixel: aligned layers, coverage, filled masked terrain and land cover."""
     ensure_checkpoint_dir(layer_rasters.sparkSession)
     layers = R.aligned_layers(R.align_grid(layer_rasters, raster_pixels))
     cov = materialize(lc.with_coverage(layers), "layers")
-    found = lc.gap_values(cov, by=("tile_id",), x="col", y="row", only_covered=True, start_block=start_block)
+    found = lc.gap_values(cov, by=("tile_id",), x="col", y="row", only_covered=True, block=block)
     keys = ["tile_id", "row", "col"]
     return (cov.join(found.select(*keys, "value"), keys, "left")
             .withColumn("dtm_filled", F.when(F.col("coverage") != 0, F.coalesce(F.col("dtm"), F.col("value"))))

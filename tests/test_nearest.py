@@ -1,11 +1,13 @@
-"""The block-doubling nearest search against an all-pairs NumPy brute force."""
+"""The nearest search against an all-pairs NumPy brute force."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from pointgrid.operators import landcover as lc
+from pointgrid.operators import nearest
 from pointgrid.operators.nearest import nearest_search
 
 
@@ -72,7 +74,7 @@ def test_float_nearest_search_matches_brute_force(spark):
     targets = spark.createDataFrame(t, "g long, tid long, tx double, ty double")
     donors = spark.createDataFrame(d, "g long, px double, py double, pid long, z double")
     got = nearest_search(targets, donors, keys=("g",), target_id=("tid",), target_xy=("tx", "ty"),
-                         donor_xy=("px", "py"), order=("pid",), payload=("z",), start_block=10.0).toPandas()
+                         donor_xy=("px", "py"), order=("pid",), payload=("z",), block=10.0).toPandas()
     got = got.set_index("tid")
     for r in t.itertuples():
         dd = d[d.g == r.g]
@@ -98,3 +100,19 @@ def test_seamless_grid_fill_matches_brute_force(spark):
     for r in got.itertuples():
         v, d2 = want[("survey", r.cx, r.cy)]
         assert r.filled == v and r.d2 == d2, (r, v, d2)
+
+
+def test_wider_gaps_leave_as_few_donors_to_compare(spark):
+    """Blocks of targets off a long slanted shore keep the donors opposite them, however far it is."""
+    shore = spark.range(-4000, 4000).select(F.col("id").alias("_dx"), F.floor(F.col("id") / 3).alias("_dy"))
+    donors = shore.select("*", F.shiftright("_dx", 3).alias("_du"), F.shiftright("_dy", 3).alias("_dv"))
+    cells = spark.range(64).select((F.col("id") % 8).alias("x"), F.floor(F.col("id") / 8).alias("y"))
+    kept = []
+    for away in (80, 2400):
+        side = cells.select(F.col("x").alias("_tx0"), F.col("x").alias("_tx1"), (F.col("y") + away).alias("_ty0"),
+                            (F.col("y") + away).alias("_ty1"), F.lit(0).alias("_tu"), F.lit(away // 8).alias("_tv"))
+        box = donors.select(F.col("_dx").alias("_dx0"), F.col("_dx").alias("_dx1"), F.col("_dy").alias("_dy0"),
+                            F.col("_dy").alias("_dy1"), "_du", "_dv")
+        pairs = nearest.block_pairs(nearest.boxes(side, [], "_t", 0), nearest.boxes(box, [], "_d", 0), [])
+        kept.append(nearest.rivals(pairs, donors, []).count())
+    assert 0 < kept[1] <= kept[0] + 4 <= 40
