@@ -44,6 +44,9 @@ TALL_LAYERS = {3: "lvm", 4: "mvm", 5: "hvm", 6: "bm"}
 # Classes that get their own band in the class map, after the combined band.
 BAND_CLASSES = (1, 2, 3, 4, 5, 6)
 
+# Land-cover code of buildings.
+BUILDING = 6
+
 # Elevation unit -> factor to metres. 'ft' is the international foot, 'us_ft' the US survey foot.
 UNIT_FACTORS = {
     "m": 1.0,

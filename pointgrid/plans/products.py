@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pointgrid.functions import codes, crs
 from pointgrid.operators import landcover as lc
+from pointgrid.operators.regions import connected_cells
 from pointgrid.operators.surfaces import (DEFAULT_RADIUS_FACTOR, cell_ranges, dense_grid,
                                           layer_aggregates, reach)
 from pointgrid.session import ensure_checkpoint_dir, materialize
@@ -171,6 +172,17 @@ def survey_land_cover(points: DataFrame, res: float = 1.0, radius_factor: float
     return lc.land_cover(layers, keys=("cx", "cy"))
 
 
+def survey_buildings(points: DataFrame, res: float = 1.0, radius_factor: float = DEFAULT_RADIUS_FACTOR) -> DataFrame:
+    """One row per building of the survey: first cell, cells, area in square metres, largest and mean canopy height."""
+    cells = survey_terrain_cells(points, res, radius_factor).withColumn("land_cover", lc.land_cover_column())
+    roofs = (cells.filter(F.col("land_cover") == codes.BUILDING)
+             .select("cx", "cy", (F.col("dsm") - F.col("dtm_filled")).alias("chm")))
+    return (connected_cells(roofs).groupBy("first_cx", "first_cy")
+            .agg(F.count("*").alias("n_cells"), F.max("chm").alias("max_chm"), F.avg("chm").alias("mean_chm"))
+            .select(F.col("first_cx").alias("cx"), F.col("first_cy").alias("cy"), "n_cells",
+                    (F.col("n_cells") * F.lit(float(res) ** 2)).alias("area"), "max_chm", "mean_chm"))
+
+
 def reflight_pairs(tile_files: DataFrame) -> DataFrame:
     """For each stem shared by tiles, the two tiles with the smallest paths, labelled
     'a' (earlier acquisition, then smaller path) and 'b'."""

@@ -365,6 +365,18 @@ def survey_land_cover(spark, root):
     return PR.survey_land_cover(_grid_points(_survey(spark, root)), PRODUCT_RES)
 
 
+def survey_buildings(spark, root):
+    """Every building of the UTM tiles as one object, also across tile borders."""
+    return PR.survey_buildings(_grid_points(_survey(spark, root)), PRODUCT_RES)
+
+
+def survey_height_metrics(spark, root):
+    """Twelve height statistics per 10 m cell of one seamless grid over all UTM tiles."""
+    s = _survey(spark, root)
+    utm = cat.tile_crs(s.tile_files).filter(F.col("source_epsg") == GRID_EPSG).select("tile_id")
+    return MJ.survey_height_metrics(_metric_points(s).join(utm, "tile_id", "left_semi"), METRIC_RES)
+
+
 def reflight_change(spark, root):
     """Surface change between two flights of the same tile."""
     s = _survey(spark, root)
