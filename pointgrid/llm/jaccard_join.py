@@ -141,11 +141,6 @@ def sets_of_marked(docs: DataFrame, marks: Broadcast, size: int, describe: Calla
     return docs.select(text_key(), "text").mapInPandas(pick, f"set_id long, {columns}")
 
 
-def shared_shingles(first: DataFrame) -> DataFrame:
-    """(shingle, texts) for the shingles in more than one row of `first` (set_id, shingle, any more), each set once."""
-    return materialize(first.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-shingles")
-
-
 def suspect_sets(docs: DataFrame, measured: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The sets that share one of their first shingles with another: set_id, n, bits, first.
 
@@ -165,13 +160,15 @@ def suspect_sets(docs: DataFrame, measured: DataFrame, texts: DataFrame, size: i
         return {"n": [len(s) for s in sets], "bits": [signature(s) for s in sets], "first": [first_shingles(s, percent, common.value) for s in sets]}
 
     marks = mark(texts.join(suspects, "set_id", "left_semi").select("text_key"))
+    discard(counts)
     return sets_of_marked(docs, marks, size, describe, "n long, bits array<long>, first array<long>")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of set_ids whose sets are similar enough.
+    """Those of the pairs (a, b) of set_ids whose sets are similar enough, as a written table.
 
-    shingles_of: gives (set_id, shingles) for a table of set_ids.
+    shingles_of: writes (set_id, shingles) for a table of set_ids. That table is larger than the
+    texts, so it goes as soon as the pairs are decided.
     """
     bits = sets.select("set_id", "n", *[F.get("bits", F.lit(k)).alias(f"w{k}") for k in range(SIGNATURE)])
     left = bits.select(*[F.col(c).alias(f"a_{c}") for c in bits.columns])
@@ -194,7 +191,10 @@ def similar(pairs: DataFrame, sets: DataFrame, shingles_of: Callable[[DataFrame]
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield p.loc[keep, ["a", "b"]]
 
-    return both.select("a", "b", "x", "y").mapInPandas(intersect, "a long, b long")
+    found = materialize(both.select("a", "b", "x", "y").mapInPandas(intersect, "a long, b long"), "links")
+    discard(passed)
+    discard(arrays)
+    return found
 
 
 def link_sets(sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -203,17 +203,19 @@ def link_sets(sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], pe
     # sizes of similar sets differ by that factor at most, so each pair meets in the band of the larger one or the next
     tile = ["shingle", "band"]
     placed = sets.select("set_id", "n", F.explode("first").alias("shingle"))
-    placed = placed.join(shared_shingles(placed).drop("texts"), "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
+    counts = shared_shingles(placed)
+    placed = placed.join(counts.drop("texts"), "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
     shared = (placed.groupBy(*tile).agg(F.count(F.lit(1)).alias("members"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
               .where("a <> b").drop("a", "b"))
     members = materialize(placed.join(shared, tile), "tiles")
+    discard(counts)
     # what copies have in common is mostly from their original: it has the most company in its tiles
     company = members.groupBy("set_id").agg((F.sum("members") / F.max("n")).alias("company"))
     centres = members.join(company, "set_id").groupBy(*tile).agg(F.max(F.struct("company", "set_id")).alias("centre"))
     rays = (members.join(centres, tile).where("centre.set_id <> set_id").groupBy("set_id").agg(F.max("centre").alias("centre"))
             .select(F.least("centre.set_id", "set_id").alias("a"), F.greatest("centre.set_id", "set_id").alias("b")).distinct())
     rays = materialize(rays, "rays")
-    links = materialize(similar(rays, sets, shingles_of, percent), "links")
+    links = similar(rays, sets, shingles_of, percent)
     groups = components(links).withColumnRenamed("node", "set_id")
     grouped = materialize(members.join(groups, "set_id", "left").select(*tile, "set_id", "n", F.coalesce("root", "set_id").alias("root")), "tiles")
     discard(members)
@@ -226,7 +228,11 @@ def link_sets(sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], pe
     pairs = (one.join(other, tile).where("x_root <> y_root and (y_root = largest or x < y)")
              .where((100 * F.least("x_n", "y_n") >= percent * F.greatest("x_n", "y_n")))
              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(rays, ["a", "b"], "left_anti"))
-    more = materialize(similar(materialize(pairs, "pairs"), sets, shingles_of, percent), "links")
+    pairs = materialize(pairs, "pairs")
+    discard(grouped)
+    discard(rays)
+    more = similar(pairs, sets, shingles_of, percent)
+    discard(pairs)
     return components(links.unionByName(more))
 
 
@@ -241,13 +247,15 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     worded = measured.where("n_shingles > 0")
     texts = materialize(worded.groupBy("set_id").agg(F.min("text_key").alias("text_key")), "distinct-sets")
     sets = materialize(suspect_sets(docs, worded, texts, size, percent), "suspect-sets")
+    rows = materialize(measured.select("doc_id", "n_shingles", "set_id"), "measured-rows")
+    discard(measured)
 
     def shingles_of(ids: DataFrame) -> DataFrame:
         marks = mark(texts.join(ids, "set_id", "left_semi").select("text_key"))
         return materialize(sets_of_marked(docs, marks, size, lambda found: {"shingles": found}, "shingles array<long>"), "shingles")
 
     roots = link_sets(sets, shingles_of, percent).withColumnRenamed("node", "_set")
-    rooted = materialize(measured.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("_set"), "left")
+    rooted = materialize(rows.join(roots, F.col("set_id") == F.col("_set"), "left")
                          .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")), "rooted")
     least = rooted.where("n_shingles > 0").groupBy(F.col("root").alias("_root")).agg(F.min("doc_id").alias("least"))
     return (rooted.join(least, (F.col("root") == F.col("_root")) & (F.col("n_shingles") > 0), "left")
