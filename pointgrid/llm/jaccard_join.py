@@ -110,14 +110,14 @@ def measure_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def shared_shingles(first: DataFrame) -> DataFrame:
-    """(shingle, texts) for the shingles in more than one row of `first` (set_id, shingle, any more), each set once."""
+    """(shingle, texts) for the shingles in more than one row of `first`, which lists those of each set once."""
     return materialize(first.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-shingles")
 
 
 def mark(keys: DataFrame) -> Broadcast:
     """A bitmap of 8 MB, whatever the number of `keys` (one long column), in which they are marked.
 
-    It tells a task which texts it can skip, so that texts needn't be shuffled to be picked. A few
+    It tells a task which texts or shingles it can skip, so that they needn't be shuffled to be picked. A few
     others get through; they do no harm.
     """
     bit = (F.col(keys.columns[0]).bitwiseAND(F.lit(8 * SIEVE_BYTES - 1)) + 1).alias("bit")
@@ -129,12 +129,26 @@ def mark(keys: DataFrame) -> Broadcast:
     return keys.sparkSession.sparkContext.broadcast(marks)
 
 
+def marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    bit = keys & (8 * SIEVE_BYTES - 1)
+    return (marks[bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+
+def with_marked_shingles(sets: DataFrame, marks: Broadcast) -> DataFrame:
+    """The sets with a marked shingle in `first`, which keeps only those: the others needn't be shuffled."""
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            kept = [f[marked(f, marks.value)] for f in b["first"]]
+            yield b.assign(first=kept)[[len(f) > 0 for f in kept]]
+
+    return sets.mapInPandas(pick, sets.schema)
+
+
 def sets_of_marked(docs: DataFrame, marks: Broadcast, size: int, describe: Callable[[list[np.ndarray]], dict], columns: str) -> DataFrame:
     """set_id and what `describe` makes of the shingle sets of the marked texts."""
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            bit = b["text_key"].to_numpy() & (8 * SIEVE_BYTES - 1)
-            sets = list(shingle_sets(b["text"][(marks.value[bit >> 3] >> (bit & 7) & 1).astype(bool)], size))
+            sets = list(shingle_sets(b["text"][marked(b["text_key"].to_numpy(), marks.value)], size))
             if sets:
                 yield pd.DataFrame({"set_id": [set_hash(s) for s in sets], **describe(sets)})
 
@@ -147,14 +161,14 @@ def suspect_sets(docs: DataFrame, measured: DataFrame, texts: DataFrame, size: i
     texts: (set_id, text_key) with one text for each set. Here common shingles come last in the
     order, so `first` holds them only where little else is left.
     """
-    first = measured.join(texts.select("text_key"), "text_key", "left_semi").select("set_id", F.explode("first").alias("shingle"))
-    counts = shared_shingles(first)
+    first = measured.join(texts.select("text_key"), "text_key", "left_semi").select("set_id", "first")
+    counts = shared_shingles(first.select(F.explode("first").alias("shingle")))
     total = counts.agg(F.sum("texts")).first()[0] or 0
     # at most total / bound shingles can be that frequent
     bound = max(COMMON, total // MOST_COMMON + 1)
     common = docs.sparkSession.sparkContext.broadcast(
         np.sort(counts.where(F.col("texts") >= bound).select("shingle").toPandas()["shingle"].to_numpy(np.int64)))
-    suspects = first.join(counts, "shingle", "left_semi").select("set_id").distinct()
+    suspects = with_marked_shingles(first, mark(counts.select("shingle"))).select("set_id")
 
     def describe(sets: list[np.ndarray]) -> dict:
         return {"n": [len(s) for s in sets], "bits": [signature(s) for s in sets], "first": [first_shingles(s, percent, common.value) for s in sets]}
@@ -202,9 +216,9 @@ def link_sets(sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], pe
     band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent))).cast("int")
     # sizes of similar sets differ by that factor at most, so each pair meets in the band of the larger one or the next
     tile = ["shingle", "band"]
-    placed = sets.select("set_id", "n", F.explode("first").alias("shingle"))
-    counts = shared_shingles(placed)
-    placed = placed.join(counts.drop("texts"), "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
+    counts = shared_shingles(sets.select(F.explode("first").alias("shingle")))
+    placed = with_marked_shingles(sets.select("set_id", "n", "first"), mark(counts.select("shingle")))
+    placed = placed.select("set_id", "n", F.explode("first").alias("shingle")).join(counts.drop("texts"), "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
     shared = (placed.groupBy(*tile).agg(F.count(F.lit(1)).alias("members"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
               .where("a <> b").drop("a", "b"))
     members = materialize(placed.join(shared, tile), "tiles")
