@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from pointgrid.llm import jaccard_join
+from pointgrid.session import materialize
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -71,5 +72,33 @@ def test_signatures_never_overstate_the_difference():
         assert differing <= len(np.setxor1d(x, y))
 
 
+def test_wide_signatures_never_overstate_the_difference():
+    r = np.random.default_rng(2)
+    for n in (1, 50, 1100, 5000):
+        x = np.unique(r.integers(-2 ** 63, 2 ** 63 - 1, n))
+        y = np.unique(np.concatenate([x[n // 5:], r.integers(-2 ** 63, 2 ** 63 - 1, n // 7)]))
+        wide = [jaccard_join.wide_signature(s) for s in (x, y)]
+        assert all(64 * len(w) >= len(s) for w, s in zip(wide, (x, y)))
+        assert jaccard_join.differing_bits(*wide) == jaccard_join.differing_bits(*wide[::-1]) <= len(np.setxor1d(x, y))
+
+
+def test_shingles_of_large_sets_are_fetched_only_for_similar_ones(spark):
+    r = np.random.default_rng(3)
+    first = np.unique(r.integers(-2 ** 63, 2 ** 63 - 1, 9000))
+    shingles = [np.sort(np.concatenate([first[k:], r.integers(-2 ** 63, 2 ** 63 - 1, k)])) for k in (0, 300, 4500)]
+    sets = spark.createDataFrame(
+        [(k, len(s), jaccard_join.signature(s).tolist(), jaccard_join.wide_signature(s).tolist()) for k, s in enumerate(shingles)],
+        "set_id long, n long, bits array<long>, wide array<long>")
+    fetched = []
+
+    def shingles_of(ids):
+        fetched.extend(sorted(i["set_id"] for i in ids.collect()))
+        return materialize(spark.createDataFrame([(k, shingles[k].tolist()) for k in fetched], "set_id long, shingles array<long>"))
+
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(p) for p in jaccard_join.similar(pairs, sets, shingles_of, 80).collect()] == [(0, 1)]
+    assert fetched == [0, 1]
+
+
 def test_no_documents(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
