@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from pointgrid.functions import codes, crs
 from pointgrid.operators import metrics as M
+from pointgrid.operators import surfaces
 from pointgrid.plans import batch as B
+from pointgrid.plans import products as PR
 from pointgrid.plans import queries
 from pointgrid.sinks import exports, geotiff
 from pointgrid.sources import catalog as cat
@@ -489,3 +491,16 @@ def test_class_bands_stack_land_cover_then_present_masks(spark):
     rest = bands.filter("band > 1").join(masks, cell)
     assert rest.filter(F.col("value") != mask_of).count() == 0
     assert bands.join(index, ["tile_id", "code", "band"], "left_anti").count() == 0
+
+
+def test_more_points_are_gridded_by_more_tasks(spark, monkeypatch):
+    points = spark.range(20_000).selectExpr(
+        "'a.las' as tile_id", "id as point_id", "cast(id % 200 as double) as x", "id / 200 as y", "id % 7 / 2 as z", "cast(2 + id % 2 as short) as classification")
+    at_once = PR.elevation_layers(points.union(points)).toPandas()
+    monkeypatch.setattr(surfaces, "ROWS_PER_TASK", 1000)
+    spread = PR.elevation_layers(points.union(points))
+    counts = surfaces.radius_point_counts(points.union(points), 1.0)
+    assert spread.rdd.getNumPartitions() == counts.rdd.getNumPartitions() == 40
+    got, expected = (p.sort_values(["cx", "cy"]).reset_index(drop=True) for p in (spread.toPandas(), at_once))
+    pd.testing.assert_frame_equal(got, expected)
+    assert counts.where("cx = 50 and cy = 50").first()["n_points"] == 14
