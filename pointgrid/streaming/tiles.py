@@ -76,6 +76,16 @@ def status_batch_writer(point_records: DataFrame, status_path: str):
     return write
 
 
+def write_by_tile(cells: DataFrame, path: str) -> None:
+    """Replace the tiles of `cells` in the table at `path`, which is partitioned by tile.
+
+    Each tile is written by one task per 256 rows of cells; if every task held cells of every
+    tile, the number of files would grow with the square of the survey.
+    """
+    (cells.repartition("tile_id", F.shiftright("cy", 8)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tile_id").parquet(path))
+
+
 def products_batch_writer(point_records: DataFrame, status_path: str, products_path: str,
                           res: float = 1.0, unit: str = "m"):
     """foreachBatch function: products of the batch's new good tiles, then their status."""
@@ -87,8 +97,7 @@ def products_batch_writer(point_records: DataFrame, status_path: str, products_p
         good = checks.filter("ok").select("tile_id")
         p = PR.gridding_points(rows, point_records, unit=unit, epsg=GRIDDING_EPSG, unique=False)
         cells = materialize(PR.elevation_products(p.join(good, "tile_id", "left_semi"), res), "stream-cells")
-        (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("tile_id").parquet(products_path))
+        write_by_tile(cells, products_path)
         n = cells.groupBy("tile_id").agg(F.count("*").alias("n_cells"))
         status = (checks.join(n, "tile_id", "left")
                   .select("tile_id", "ok", "error", "n_points",

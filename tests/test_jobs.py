@@ -504,3 +504,10 @@ def test_more_points_are_gridded_by_more_tasks(spark, monkeypatch):
     got, expected = (p.sort_values(["cx", "cy"]).reset_index(drop=True) for p in (spread.toPandas(), at_once))
     pd.testing.assert_frame_equal(got, expected)
     assert counts.where("cx = 50 and cy = 50").first()["n_points"] == 14
+
+
+def test_product_cells_of_a_tile_are_written_together(spark, tmp_path):
+    cells = spark.range(9000).selectExpr("concat('t', id % 3) as tile_id", "id % 100 as cx", "id div 100 as cy").repartition(30)
+    ST.write_by_tile(cells, str(tmp_path / "cells"))
+    assert [len(list(tile.glob("*.parquet"))) for tile in (tmp_path / "cells").glob("tile_id=*")] == [1, 1, 1]
+    assert spark.read.parquet(str(tmp_path / "cells")).count() == 9000
