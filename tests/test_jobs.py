@@ -21,6 +21,7 @@ from pointgrid.operators import surfaces
 from pointgrid.plans import batch as B
 from pointgrid.plans import products as PR
 from pointgrid.plans import queries
+from pointgrid.session import materialize
 from pointgrid.sinks import exports, geotiff
 from pointgrid.sources import catalog as cat
 from pointgrid.sources import points as pts
@@ -373,6 +374,18 @@ def test_utm_and_web_mercator_transforms(spark):
         assert abs(r.m["y"] - crs.WGS84_A * math.log(math.tan(math.pi / 4 + lat / 2))) < 1e-6
 
 
+def test_moving_points_takes_each_sine_of_the_series_once(spark):
+    """Points of the next zone also arrive where a direct move from longitude and latitude puts them."""
+    df = spark.createDataFrame([(-120.0 + i / 7, 30.0 + i) for i in range(20)], "x double, y double")
+    next_zone = materialize(df.select(crs.transform("x", "y", F.lit(crs.GEOGRAPHIC), 32610).alias("direct"),
+                                      crs.transform("x", "y", F.lit(crs.GEOGRAPHIC), 32611).alias("p"), F.lit(32611).alias("epsg")))
+    moved = pts.reproject(next_zone.select("direct", "p.*", "epsg"), 32610)
+    assert moved._jdf.queryExecution().optimizedPlan().toString().lower().count("sin(") < 40
+    rows = moved.collect()
+    assert len(rows) == 20
+    assert all(abs(r.x - r.direct.x) < 1e-3 and abs(r.y - r.direct.y) < 1e-3 for r in rows)
+
+
 def test_reproject_keeps_points_already_in_target(spark):
     df = spark.createDataFrame([("t", 1, 10.0, 20.0, 3.0, 3857), ("t", 2, 1.0, 1.0, 3.0, 2056)],
                                "tile_id string, point_id long, x double, y double, z double, epsg int")
