@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pointgrid.operators import landcover as lc
-from pointgrid.operators import nearest
+from pointgrid.operators import nearest, surfaces
 from pointgrid.operators.nearest import nearest_search
+from pointgrid.plans import products
 
 
 def _grid_layers(rng, tile, x0, y0, w, h, p_value):
@@ -116,3 +117,23 @@ def test_wider_gaps_leave_as_few_donors_to_compare(spark):
         pairs = nearest.block_pairs(nearest.boxes(side, [], "_t", 0), nearest.boxes(box, [], "_d", 0), [])
         kept.append(nearest.rivals(pairs, donors, []).count())
     assert 0 < kept[1] <= kept[0] + 4 <= 40
+
+
+def test_gaps_narrower_and_wider_than_the_near_search_are_filled_alike(spark):
+    """Donors stand at both ends of a strip that crosses the edge of a square of cells; ties go to the lower y, then x."""
+    strip = pd.DataFrame([("t", x, y) for x in range(400, 640) for y in range(-2, 3)], columns=["tile_id", "cx", "cy"])
+    value = strip.cx * 10.0 + strip.cy
+    strip["dtm"] = value.where(strip.cx.isin([400, 639]) | ((strip.cx % 40 == 0) & (strip.cx > 560) & (strip.cy != 0)))
+    got = lc.fill_nearest(spark.createDataFrame(strip, "tile_id string, cx long, cy long, dtm double")).toPandas()
+    want = _brute_fill(strip)
+    assert len(got) == len(strip) and got.d2.max() > nearest.NEAR ** 2
+    for r in got.itertuples():
+        assert (r.filled, r.d2) == want[("t", r.cx, r.cy)]
+
+
+def test_tasks_grow_with_the_cells_of_the_grid(spark, monkeypatch):
+    """A few points may span a large grid: its cells count, not only the points."""
+    monkeypatch.setattr(surfaces, "ROWS_PER_TASK", 100)
+    corners = spark.createDataFrame([("t", 1, 0.5, 0.5, 1.0, 2), ("t", 2, 99.5, 99.5, 1.0, 2)],
+                                    "tile_id string, point_id long, x double, y double, z double, classification short")
+    assert products.elevation_layers(corners).rdd.getNumPartitions() >= 100
