@@ -116,6 +116,6 @@ def write_group(tile_files: DataFrame, point_records: DataFrame, tiles: DataFram
     catalog = cat.catalog_files(tile_files)
     crs = cat.tile_crs(tile_files)
     rasters = materialize(exports.write_rasters(cells, catalog, crs, out_root, res), "written-rasters")
-    bands = lc.class_bands(cells, materialize(lc.band_index(lc.band_presence(cells)), "band-index"))
-    maps = materialize(exports.write_class_maps(bands, catalog, crs, out_root, res), "written-maps")
+    index = materialize(lc.band_index(lc.band_presence(cells)), "band-index")
+    maps = materialize(exports.write_cell_classes(cells, index, catalog, crs, out_root, res), "written-maps")
     return exports.with_write_errors(with_cell_counts(checks, cells), exports.failed_writes(rasters, maps))

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointgrid.functions import codes, crs
+from pointgrid.operators import landcover as lc
 from pointgrid.operators import metrics as M
 from pointgrid.operators import surfaces
 from pointgrid.plans import batch as B
@@ -102,6 +103,24 @@ def test_class_map_file_holds_band_stack(spark, tmp_path):
     assert out["tags"][geotiff.TAG_GDAL_NODATA] == "0"
 
 
+def test_class_maps_and_rasters_of_more_cells_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(surfaces, "ROWS_PER_TASK", 1)
+    rows = [("t.laz", x, y, 1.0, 0.5, 0.5, (x + y) % 7, *[c if (x * y) % c == 1 else 0 for c in codes.BAND_CLASSES]) for x in range(8) for y in range(8)]
+    cells = spark.createDataFrame(rows, "tile_id string, cx long, cy long, dsm double, dtm_filled double, chm double, land_cover short, "
+                                        + ", ".join(f"m{c} short" for c in codes.BAND_CLASSES))
+    catalog = spark.createDataFrame([("t.laz", "", "t")], "tile_id string, folder string, stem string")
+    tile_crs = spark.createDataFrame([("t.laz", 32610)], "tile_id string, output_epsg int")
+    index = lc.band_index(lc.band_presence(cells))
+    assert exports.write_rasters(cells, catalog, tile_crs, str(tmp_path)).rdd.getNumPartitions() == len(rows)
+    written = exports.write_cell_classes(cells, index, catalog, tile_crs, str(tmp_path / "cells"))
+    assert written.rdd.getNumPartitions() == len(rows)
+    stacked = exports.write_class_maps(lc.class_bands(cells, index), catalog, tile_crs, str(tmp_path / "bands"))
+    one, other = [m.drop("output_path").toPandas().sort_values("band").reset_index(drop=True) for m in (written, stacked)]
+    assert len(one) == 6  # no cell has class 1
+    pd.testing.assert_frame_equal(one, other)
+    assert (tmp_path / "cells/t_classification_maps.tif").read_bytes() == (tmp_path / "bands/t_classification_maps.tif").read_bytes()
+
+
 # Batch resume and streaming ------------------------------------------------------------------
 
 def test_batch_products_writes_once_and_resumes(spark, tmp_path):
