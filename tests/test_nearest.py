@@ -137,3 +137,10 @@ def test_tasks_grow_with_the_cells_of_the_grid(spark, monkeypatch):
     corners = spark.createDataFrame([("t", 1, 0.5, 0.5, 1.0, 2), ("t", 2, 99.5, 99.5, 1.0, 2)],
                                     "tile_id string, point_id long, x double, y double, z double, classification short")
     assert products.elevation_layers(corners).rdd.getNumPartitions() >= 100
+
+
+def test_more_cells_are_filled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(surfaces, "ROWS_PER_TASK", 1)
+    layers = _grid_layers(np.random.default_rng(3), "t", 0, 0, 8, 5, 0.5)
+    filled = lc.fill_nearest(spark.createDataFrame(layers, "tile_id string, cx long, cy long, dtm double"))
+    assert filled.rdd.getNumPartitions() == len(layers)
