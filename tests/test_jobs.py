@@ -314,6 +314,30 @@ def test_knn_ground_and_terrain_match_brute_force(spark):
         assert math.isclose(r.terrain, want[(r.tile_id, r.cx, r.cy)][1], rel_tol=1e-12), r
 
 
+def test_cells_with_enough_ground_near_their_centre_are_not_searched_around(spark, monkeypatch):
+    """Dense and sparse cells, ground on cell edges, equal distances and null heights, per tile and over the survey."""
+    rng = np.random.default_rng(8)
+    xy = np.concatenate([rng.uniform(0, 20, (300, 2)).round(1), rng.uniform(-30, 50, (60, 2)).round(0), [[10.0, 5.0], [5.0, 5.0], [90.0, 90.0]]])
+    pdf = pd.DataFrame({"tile_id": np.where(np.arange(len(xy)) % 3 == 0, "a.las", "b.las"), "point_id": np.arange(len(xy)) // 2, "x": xy[:, 0], "y": xy[:, 1]})
+    pdf["classification"] = np.where(np.arange(len(xy)) % 5 == 0, 5, 2)
+    points = (spark.createDataFrame(pdf, "tile_id string, point_id long, x double, y double, classification short")
+              .withColumn("z", F.when(F.col("point_id") % 7 > 0, F.col("x"))))
+    reached = []
+    monkeypatch.setattr(M, "reach", lambda p, *args, **options: reached.append((p, surfaces.reach(p, *args, **options))) or reached[-1][1])
+    for by in ((), ("tile_id",)):
+        want = {}
+        cells = pdf.assign(cx=pdf.x // 10, cy=pdf.y // 10)
+        for key, _ in cells.groupby([*by, "cx", "cy"]):
+            g = pdf[(pdf.classification == 2) & ((pdf.tile_id == key[0]) if by else True)]
+            d2 = (g.x - (key[-2] + 0.5) * 10) ** 2 + (g.y - (key[-1] + 0.5) * 10) ** 2
+            near = g.assign(d2=d2)[d2 < 400].sort_values(["d2", "tile_id", "point_id"]).head(6)
+            want |= {(*key, rank): (r.tile_id, r.point_id) for rank, r in enumerate(near.itertuples(), 1)}
+        got = M.knn_ground(points, by=by).collect()
+        assert {(*[r[c] for c in (*by, "cx", "cy", "rank")],): (r.tile_id, r.point_id) for r in got} == want
+        assert len(got) == len(want)
+    assert all(rows.count() <= given.count() for given, rows in reached)
+
+
 def test_approx_quantiles_within_rank_error(spark):
     rng = np.random.default_rng(2)
     h = np.concatenate([rng.normal(3, 2, 20000), np.full(3000, 0.0), rng.exponential(8, 5000)])
