@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -20,6 +21,7 @@ from pointgrid.operators import landcover as lc
 from pointgrid.operators import metrics as M
 from pointgrid.operators import surfaces
 from pointgrid.plans import batch as B
+from pointgrid.plans import metrics_jobs as MJ
 from pointgrid.plans import products as PR
 from pointgrid.plans import queries
 from pointgrid.session import materialize
@@ -338,6 +340,20 @@ def test_cells_with_enough_ground_near_their_centre_are_not_searched_around(spar
     assert all(rows.count() <= given.count() for given, rows in reached)
 
 
+def test_points_of_good_tiles_are_chosen_by_the_listing(spark):
+    """Listing and records come twice, with rows whose path is null; records of failed tiles are left out."""
+    s = Survey(spark, survey("sf0.001"))
+    nameless = s.tile_files.limit(3).withColumn("path", F.lit(None).cast("string"))
+    lost = s.point_records.limit(3).withColumn("tile_path", F.lit(None).cast("string"))
+    listing, records = s.tile_files.unionAll(s.tile_files).unionAll(nameless), s.point_records.unionAll(s.point_records).unionAll(lost)
+    points = MJ.good_tile_points(listing, records)
+    good = MJ.metric_checks(s.tile_files, s.point_records).filter("ok").select("tile_id", "n_points").collect()
+    assert {r.tile_id: r.n_points for r in good} == {r.tile_id: r["count"] for r in points.groupBy("tile_id").count().collect()}
+    assert 0 < len(good) < s.tile_files.select("path").distinct().count()
+    # The records meet their tile's header, and no other table.
+    assert len(re.findall(r"Join \w+, \(tile_path#", points._jdf.queryExecution().optimizedPlan().toString())) == 1
+
+
 def test_approx_quantiles_within_rank_error(spark):
     rng = np.random.default_rng(2)
     h = np.concatenate([rng.normal(3, 2, 20000), np.full(3000, 0.0), rng.exponential(8, 5000)])
